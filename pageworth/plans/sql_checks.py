@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some queries return, used to check them in tests."""
+
+ORACLE_SQL: dict[str, str] = {}
