@@ -9,10 +9,12 @@ from pageworth.operators.skew import point_bucket, with_bucket_size
 
 VIEW_COLUMNS = ["user_id", "access_time", "request", "page_type", "page_id"]
 
-# A user's time order: unknown times first, then page key and request so that
-# same-second views have a defined order.
-VIEW_ORDER = [F.col("access_time").asc_nulls_first(), F.col("page_type").asc(),
-              F.col("page_id").asc(), F.col("request").asc()]
+
+def view_order() -> list:
+    """A user's time order: unknown times first, then page key and request so that
+    same-second views have a defined order."""
+    return [F.col("access_time").asc_nulls_first(), F.col("page_type").asc(),
+            F.col("page_id").asc(), F.col("request").asc()]
 
 
 def drop_reloads(views: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_400) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_reloads(views: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_40
          .withColumn("_b", point_bucket(F.col("access_time"))))
     page = F.struct(F.col("page_type").alias("page_type"), F.col("page_id").alias("page_id"))
 
-    in_bucket = Window.partitionBy("user_id", "_b").orderBy(*VIEW_ORDER)
+    in_bucket = Window.partitionBy("user_id", "_b").orderBy(*view_order())
     scanned = v.withColumn("_prev", F.lag(page).over(in_bucket))
 
     last_in_bucket = (v.groupBy("user_id", "_b")
