@@ -5,7 +5,7 @@ type.  The first rule that matches gives the type, and the same rule's capture
 group gives the id.  Matching is case-sensitive and digits are ASCII 0-9.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Page rules in priority order: page type, what it is, and the pattern whose
@@ -28,30 +28,57 @@ PAGE_TYPE_NAMES = {page_type: name for page_type, name, _ in PAGE_RULES}
 _PREFIX_RULES = ((4, "/offer/"), (5, "/collections/"), (6, "/brands/"), (7, "/articles/"))
 
 
-def page_matches(path: Column) -> list[tuple[int, Column, Column]]:
-    """Per rule: (page_type, matched, page_id) expressions over a path column."""
-    product = F.regexp_extract(path, PAGE_RULES[0][2], 1)
-    listing = F.regexp_extract(path, PAGE_RULES[1][2], 1)
-    catalog = F.regexp_extract(path, PAGE_RULES[2][2], 1)
-    out = [
+def rule_captures(path: Column) -> list[Column]:
+    """The three regex captures the rules need, as named columns to compute once per row."""
+    return [F.regexp_extract(path, PAGE_RULES[0][2], 1).alias("_rule_product"),
+            F.regexp_extract(path, PAGE_RULES[1][2], 1).alias("_rule_listing"),
+            F.regexp_extract(path, PAGE_RULES[2][2], 1).alias("_rule_catalog")]
+
+
+def classify_captured(path: Column) -> tuple[Column, Column]:
+    """``(page_type, page_id)`` from a path column and the columns made by ``rule_captures``."""
+    product, listing, catalog = F.col("_rule_product"), F.col("_rule_listing"), F.col("_rule_catalog")
+    rules = [
         (1, path.startswith("/product") & (product != ""), product),
         (2, path.startswith("/catalog/") & (listing != ""), listing),
         (3, path.startswith("/catalog/") & (catalog != ""), catalog),
     ]
     for page_type, prefix in _PREFIX_RULES:
-        out.append((page_type, path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)))
-    return out
+        rules.append((page_type, path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)))
+    type_expr = F.when(rules[0][1], F.lit(rules[0][0]))
+    id_expr = F.when(rules[0][1], rules[0][2])
+    for page_type, matched, page_id in rules[1:]:
+        type_expr = type_expr.when(matched, F.lit(page_type))
+        id_expr = id_expr.when(matched, page_id)
+    return type_expr.cast("int"), id_expr
+
+
+def with_page(df: DataFrame, path: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``page_type`` and ``page_id`` of ``path`` (NULL when no rule matches).
+
+    The path and the rule captures are computed in their own projection, so
+    each is evaluated once per row however many rules refer to it.
+    """
+    staged = df.select(*keep, path.alias("_path")).select(*keep, "_path", *rule_captures(F.col("_path")))
+    page_type, page_id = classify_captured(F.col("_path"))
+    return staged.select(*keep, "_path", page_type.alias("page_type"), page_id.alias("page_id"))
 
 
 def classify(path: Column) -> tuple[Column, Column]:
-    """``(page_type, page_id)`` of a path; both NULL when no rule matches or the path is NULL."""
-    type_expr = None
-    id_expr = None
-    for page_type, matched, page_id in page_matches(path):
-        if type_expr is None:
-            type_expr = F.when(matched, F.lit(page_type))
-            id_expr = F.when(matched, page_id)
-        else:
-            type_expr = type_expr.when(matched, F.lit(page_type))
-            id_expr = id_expr.when(matched, page_id)
+    """``(page_type, page_id)`` of a path as two standalone expressions (for small inputs and tests)."""
+    product = F.regexp_extract(path, PAGE_RULES[0][2], 1)
+    listing = F.regexp_extract(path, PAGE_RULES[1][2], 1)
+    catalog = F.regexp_extract(path, PAGE_RULES[2][2], 1)
+    rules = [
+        (1, path.startswith("/product") & (product != ""), product),
+        (2, path.startswith("/catalog/") & (listing != ""), listing),
+        (3, path.startswith("/catalog/") & (catalog != ""), catalog),
+    ]
+    for page_type, prefix in _PREFIX_RULES:
+        rules.append((page_type, path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)))
+    type_expr = F.when(rules[0][1], F.lit(rules[0][0]))
+    id_expr = F.when(rules[0][1], rules[0][2])
+    for page_type, matched, page_id in rules[1:]:
+        type_expr = type_expr.when(matched, F.lit(page_type))
+        id_expr = id_expr.when(matched, page_id)
     return type_expr.cast("int"), id_expr

@@ -41,12 +41,19 @@ def downstream_revenue(timeline: DataFrame, heavy: DataFrame, coarse_seconds: in
 
     in_chunk = (Window.partitionBy("visit_id", "_c").orderBy(F.col("event_time").desc())
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = t.select(*base, "_c", *[F.sum("_v_" + n).over(in_chunk).alias("_in_" + n) for n in sums])
-
-    totals = t.groupBy("visit_id", "_c").agg(*[F.sum("_v_" + n).alias("_tot_" + n) for n in sums])
+    whole_chunk = Window.partitionBy("visit_id", "_c")
+    ordered = Window.partitionBy("visit_id", "_c").orderBy(F.col("event_time").desc())
+    scanned = t.select(*base, "_c",
+                       *[F.sum("_v_" + n).over(in_chunk).alias("_in_" + n) for n in sums],
+                       *[F.sum("_v_" + n).over(whole_chunk).alias("_tot_" + n) for n in sums],
+                       F.lag(F.lit(1)).over(ordered).isNull().alias("_first"))
+
+    # Chunk totals come from the windowed rows themselves (one row per chunk),
+    # so the timeline is shuffled and computed once for both branches.
     later = (Window.partitionBy("visit_id").orderBy(F.col("_c").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("visit_id", "_c", *[F.sum("_tot_" + n).over(later).alias("_later_" + n) for n in sums])
+    offsets = (scanned.where(F.col("_first"))
+               .select("visit_id", "_c", *[F.sum("_tot_" + n).over(later).alias("_later_" + n) for n in sums]))
 
     joined = scanned.join(offsets, ["visit_id", "_c"], "inner")
     return joined.select(*base, *[_add_nullable(F.col("_in_" + n), F.col("_later_" + n)).alias(n) for n in sums])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.functions.pages import classify
+from pageworth.functions.pages import with_page
 from pageworth.functions.times import local_time_to_epoch
 from pageworth.functions.urls import request_path
 
@@ -30,14 +30,10 @@ def classify_views(views: DataFrame, tz: str = "Europe/Moscow") -> DataFrame:
 
     Output columns: user_id, access_time (UTC epoch seconds), request, page_type, page_id.
     """
-    page_type, page_id = classify(request_path(F.col("request")))
-    return (views
-            .select(F.col("user_id"),
-                    local_time_to_epoch(F.col("eventtime"), tz).alias("access_time"),
-                    F.col("request"),
-                    page_type.alias("page_type"),
-                    page_id.alias("page_id"))
-            .where(F.col("page_type").isNotNull()))
+    timed = views.select("user_id", local_time_to_epoch(F.col("eventtime"), tz).alias("access_time"), "request")
+    return (with_page(timed, request_path(F.col("request")), ["user_id", "access_time", "request"])
+            .where(F.col("page_type").isNotNull())
+            .select("user_id", "access_time", "request", "page_type", "page_id"))
 
 
 def _clean_click(filter_col: Column, state_col: Column, cookie: Column) -> Column:

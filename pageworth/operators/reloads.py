@@ -36,15 +36,14 @@ def drop_reloads(views: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_40
     page = F.struct(F.col("page_type").alias("page_type"), F.col("page_id").alias("page_id"))
 
     in_bucket = Window.partitionBy("user_id", "_b").orderBy(*view_order())
-    scanned = v.withColumn("_prev", F.lag(page).over(in_bucket))
+    scanned = (v.withColumn("_prev", F.lag(page).over(in_bucket))
+               .withColumn("_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
 
-    last_in_bucket = (v.groupBy("user_id", "_b")
-                      .agg(F.max(F.struct("access_time", "page_type", "page_id", "request")).alias("_last")))
+    # The bucket summaries come from the same windowed rows, so both branches
+    # read one shuffle of the views and the upstream plan runs once.
     by_bucket = Window.partitionBy("user_id").orderBy("_b")
-    boundary = last_in_bucket.select(
-        "user_id", "_b",
-        F.lag(F.struct(F.col("_last.page_type").alias("page_type"),
-                       F.col("_last.page_id").alias("page_id"))).over(by_bucket).alias("_bprev"))
+    boundary = (scanned.where(F.col("_last"))
+                .select("user_id", "_b", F.lag(page).over(by_bucket).alias("_bprev")))
 
     prev = F.coalesce(F.col("_prev"), F.col("_bprev"))
     same_page = (prev.getField("page_type").eqNullSafe(F.col("page_type"))

@@ -43,13 +43,14 @@ class PageValuePipeline:
         self.page_id = page_id
 
     # --- scans -----------------------------------------------------------------
-    def scan(self, name: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        return scan_log(self.spark, table_path(self.root, name), name, start, end)
+    def scan(self, name: str, start: str | None = None, end: str | None = None,
+             spread: bool = False) -> DataFrame:
+        return scan_log(self.spark, table_path(self.root, name), name, start, end, spread)
 
     @cached_property
     def access_log(self) -> DataFrame:
         c = self.config
-        return self.scan("access_log", c.start, c.end)
+        return self.scan("access_log", c.start, c.end, spread=True)
 
     @cached_property
     def cpa_log(self) -> DataFrame:

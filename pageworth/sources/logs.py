@@ -25,9 +25,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def scan_log(spark: SparkSession, path: str, name: str, start: str | None = None,
-             end: str | None = None) -> DataFrame:
-    """Read a day-partitioned log over an inclusive day window (whole table if no window)."""
+             end: str | None = None, spread: bool = False) -> DataFrame:
+    """Read a day-partitioned log over an inclusive day window (whole table if no window).
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has
+    cores (a log stored as a few large row groups, say) is dealt round-robin
+    over all cores before the per-row parsing; a log stored as many files is
+    left as it is, so at scale this adds no shuffle.
+    """
     df = read_table(spark, path, name)
     if start is not None and end is not None:
         df = df.where(in_window(start, end))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
