@@ -35,12 +35,20 @@ class PageValuePipeline:
     """Every stage of the page-value job over the logs in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, config: PageValueConfig = DEFAULT,
-                 page_id: str | None = None):
+                 page_id: str | None = None, users: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.config = config
         # optional drill-down: keep only views of this page id (any type) before reload removal
         self.page_id = page_id
+        # optional scope: only these users (a ``user_id`` frame); every stage is per user, so
+        # the results for them are exactly those of the unscoped job
+        self.users = users
+
+    def _scoped(self, df: DataFrame) -> DataFrame:
+        if self.users is None:
+            return df
+        return df.join(self.users.select("user_id").distinct(), "user_id", "left_semi")
 
     # --- scans -----------------------------------------------------------------
     def scan(self, name: str, start: str | None = None, end: str | None = None,
@@ -70,7 +78,7 @@ class PageValuePipeline:
     # --- cleaning ----------------------------------------------------------------
     @cached_property
     def access_views(self) -> DataFrame:
-        return cleaning.clean_page_views(self.access_log, self.config.ok_status)
+        return self._scoped(cleaning.clean_page_views(self.access_log, self.config.ok_status))
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -82,16 +90,16 @@ class PageValuePipeline:
     @cached_property
     def cpa(self) -> DataFrame:
         c = self.config
-        return cleaning.cpa_click_revenue(self.cpa_log, c.cpa_coefficient, c.source_tz)
+        return self._scoped(cleaning.cpa_click_revenue(self.cpa_log, c.cpa_coefficient, c.source_tz))
 
     @cached_property
     def cpc(self) -> DataFrame:
         c = self.config
-        return cleaning.cpc_click_revenue(self.cpc_log, c.cpc_rate, c.cpc_divisor, c.source_tz)
+        return self._scoped(cleaning.cpc_click_revenue(self.cpc_log, c.cpc_rate, c.cpc_divisor, c.source_tz))
 
     @cached_property
     def visits(self) -> DataFrame:
-        return cleaning.clean_visits(self.visits_log)
+        return self._scoped(cleaning.clean_visits(self.visits_log))
 
     @cached_property
     def heavy(self) -> DataFrame:

@@ -456,3 +456,54 @@ def precision_screen(spark: SparkSession, root: str, mean_col: str = "cpm_avg",
     """Read the page statistics file and keep the pages with a precise mean."""
     return keep_reliable(add_pvalues(_page_stats(spark, root, mean_col), mean_col=mean_col), level)
 
+
+
+# --- incremental and streaming ------------------------------------------------------------
+
+def _window_days(config: PageValueConfig) -> list[str]:
+    from datetime import date, timedelta
+    first, last = date.fromisoformat(config.start), date.fromisoformat(config.end)
+    return [(first + timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
+def incremental_page_stats(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Page statistics kept by daily refreshes merged into stored tables.
+
+    Runs the refresh for the second half of the window's days, then the first
+    half, then reruns one day, and returns the stored page table; it equals
+    the statistics computed over the whole window at once.
+    """
+    from pageworth.plans.incremental import refresh_days
+    from pageworth.session import scratch_folder
+    state = state or scratch_folder(spark, "incremental-page-stats")
+    days = _window_days(DEFAULT)
+    half = len(days) // 2
+    refresh_days(spark, root, state, days[half:])
+    refresh_days(spark, root, state, days[:half])
+    store = refresh_days(spark, root, state, [days[half]])
+    return store.page_stats()
+
+
+def streaming_click_revenue(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Priced click revenue per kind and day, from the click logs read as streams."""
+    from pageworth.session import scratch_folder
+    from pageworth.streaming.streams import click_revenue_stream
+    state = state or scratch_folder(spark, "streaming-click-revenue")
+    return click_revenue_stream(spark, root, f"{state}/checkpoint", f"{state}/sink")
+
+
+def streaming_reload_removal(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Reload-free page views, from the access log read as a stream."""
+    from pageworth.session import scratch_folder
+    from pageworth.streaming.streams import reload_free_views_stream
+    state = state or scratch_folder(spark, "streaming-reload-removal")
+    return reload_free_views_stream(spark, root, state)
+
+
+def streaming_page_values(spark: SparkSession, root: str, state: str | None = None,
+                          min_visits: int = DEFAULT.min_visits) -> DataFrame:
+    """Supported page statistics, from the four logs read as streams."""
+    from pageworth.session import scratch_folder
+    from pageworth.streaming.streams import page_values_stream
+    state = state or scratch_folder(spark, "streaming-page-values")
+    return page_values_stream(spark, root, state, DEFAULT.but(min_visits=min_visits))
