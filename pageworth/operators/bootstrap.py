@@ -7,12 +7,13 @@ median.
 
 Plan.  Draws never become rows.  A group's values are spread over blocks of
 at most about ``block_rows`` values (by a hash of a stable unit id).  A
-replicate's ``m`` draws are first split over the blocks with a multinomial
-on the block sizes, which is exactly how ``m`` uniform draws from the whole
-group fall into the blocks; then each block draws its share locally with
-NumPy and returns one partial sum per replicate.  Only the small tables of
-block sizes, draw counts and partial sums are shuffled, and no task holds
-more than one block.  Randomness is seeded from (seed, group hash, block), and
+replicate's ``m`` draws are split over the blocks with a multinomial on the
+block sizes, which is exactly how ``m`` uniform draws from the whole group
+fall into the blocks; every block task rebuilds that split from the group's
+seed and the short list of block sizes, draws its own share locally with
+NumPy and returns one partial sum per replicate.  Only the values (once),
+the block sizes and the partial sums are shuffled, and no task holds more
+than one block.  Randomness is seeded from (seed, group hash, block), and
 values are sorted inside their block, so the output is the same on every run
 and under any partitioning.
 """
@@ -59,62 +60,50 @@ def bootstrap_replicate_means(values: DataFrame, keys: list[str], *, value_col:
         F.col(size_col).cast("long").alias("_n"), F.col(seed_col).cast("long").alias("_seedkey"),
         F.pmod(F.xxhash64(F.col(unit_col)), k_blocks).cast("long").alias("_block"))
 
-    sizes = blocks.groupBy(*keys, "_block").agg(
-        F.count(F.lit(1)).alias("_nk"), F.max("_n").alias("_n"), F.max("_seedkey").alias("_seedkey"))
+    # Per group, the sizes of all of its blocks (at most n / block_rows entries):
+    # every block task needs them to rebuild the group's split of the draws.
+    sizes = (blocks.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_nk"))
+             .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_block", "_nk"))).alias("_sizes")))
+    staged = blocks.join(sizes, keys, "inner")
 
-    def allocate(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_block", kind="stable")
-        n = int(pdf["_n"].iloc[0])
+    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        n = int(first["_n"])
         m = min(int(max_draws), n)
-        nk = pdf["_nk"].to_numpy(dtype=np.int64)
-        if len(pdf) == 1:
-            counts = np.full((replicates, 1), m, dtype=np.int64)
+        block = int(first["_block"])
+        group_seed = int(first["_seedkey"]) & _MASK64
+        layout = first["_sizes"]
+        block_ids = np.array([int(x["_block"]) for x in layout], dtype=np.int64)
+        nk = np.array([int(x["_nk"]) for x in layout], dtype=np.int64)
+        if len(nk) == 1:
+            draws = np.full(replicates, m, dtype=np.int64)
         else:
-            rng = np.random.default_rng([int(seed) & _MASK64, int(pdf["_seedkey"].iloc[0]) & _MASK64, 0])
-            counts = rng.multinomial(m, nk / nk.sum(), size=replicates)
-        rep, blk = np.nonzero(counts)
-        out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(rep) for k in keys})
-        out["_block"] = pdf["_block"].to_numpy()[blk]
-        out["_replicate"] = rep.astype(np.int32)
-        out["_draws"] = counts[rep, blk]
-        out["_m"] = m
-        return out
-
-    alloc_schema = _schema(values, keys, [("_block", T.LongType()), ("_replicate", T.IntegerType()),
-                                          ("_draws", T.LongType()), ("_m", T.LongType())])
-    alloc = sizes.groupBy(*keys).applyInPandas(allocate, schema=alloc_schema)
-
-    def draw(vals: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
-        if vals.empty or plan.empty:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in keys + ["_replicate", "_sum", "_m"]})
-        v = np.sort(vals["_value"].to_numpy(dtype=float))
-        plan = plan.sort_values("_replicate", kind="stable")
-        block = int(plan["_block"].iloc[0])
-        rng = np.random.default_rng([int(seed) & _MASK64, int(vals["_seedkey"].iloc[0]) & _MASK64, 1, block & _MASK64])
-        draws = plan["_draws"].to_numpy(dtype=np.int64)
-        sums = np.empty(len(draws))
+            # the same matrix in every block task of the group: seeded by the group only
+            split = np.random.default_rng([int(seed) & _MASK64, group_seed, 0])
+            counts = split.multinomial(m, nk / nk.sum(), size=replicates)
+            draws = counts[:, int(np.searchsorted(block_ids, block))]
+        v = np.sort(pdf["_value"].to_numpy(dtype=float))
+        rng = np.random.default_rng([int(seed) & _MASK64, group_seed, 1, block & _MASK64])
+        sums = np.zeros(replicates)
         i = 0
-        while i < len(draws):
-            j = i
-            total = 0
-            while j < len(draws) and (j == i or total + draws[j] <= _DRAWS_PER_CALL):
-                total += draws[j]
+        while i < replicates:
+            j, total = i, 0
+            while j < replicates and (j == i or total + draws[j] <= _DRAWS_PER_CALL):
+                total += int(draws[j])
                 j += 1
-            idx = rng.integers(0, len(v), size=total)
-            starts = np.concatenate(([0], np.cumsum(draws[i:j])[:-1]))
-            sums[i:j] = np.add.reduceat(v[idx], starts)
+            picked = v[rng.integers(0, len(v), size=total)]
+            rep = np.repeat(np.arange(i, j), draws[i:j])
+            sums[i:j] = np.bincount(rep - i, weights=picked, minlength=j - i)
             i = j
-        out = pd.DataFrame({k: [plan[k].iloc[0]] * len(draws) for k in keys})
-        out["_replicate"] = plan["_replicate"].to_numpy(dtype=np.int32)
+        out = pd.DataFrame({k: [first[k]] * replicates for k in keys})
+        out["_replicate"] = np.arange(replicates, dtype=np.int32)
         out["_sum"] = sums
-        out["_m"] = plan["_m"].to_numpy(dtype=np.int64)
+        out["_m"] = m
         return out
 
     sums_schema = _schema(values, keys, [("_replicate", T.IntegerType()), ("_sum", T.DoubleType()),
                                          ("_m", T.LongType())])
-    partial = (blocks.groupBy(*keys, "_block")
-               .cogroup(alloc.groupBy(*keys, "_block"))
-               .applyInPandas(draw, schema=sums_schema))
+    partial = staged.groupBy(*keys, "_block").applyInPandas(draw, schema=sums_schema)
     return (partial.groupBy(*keys, "_replicate")
             .agg((F.sum("_sum") / F.max("_m")).alias("mean"))
             .withColumnRenamed("_replicate", "replicate"))
