@@ -507,3 +507,30 @@ def streaming_page_values(spark: SparkSession, root: str, state: str | None = No
     from pageworth.streaming.streams import page_values_stream
     state = state or scratch_folder(spark, "streaming-page-values")
     return page_values_stream(spark, root, state, DEFAULT.but(min_visits=min_visits))
+
+
+def attributed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Priced click revenue per kind and day, and how much of it page values can see.
+
+    ``in_visit_revenue`` is the revenue of clicks inside at least one visit of
+    their user, ``viewed_visit_revenue`` of clicks inside at least one visit
+    that also has a page view; ``viewed_share`` is the latter over all
+    revenue.  Both come from anti-joins, so a click in two overlapping visits
+    counts once.
+    """
+    p = _pipe(spark, root)
+    clicks = _priced_clicks(p).select(
+        "kind", "day", "user_id", F.col("click_time").alias("event_time"), "price", F.lit(0).alias("lead"))
+    coarse = p.config.coarse_bucket_seconds
+    viewed_visits = p.visits.join(_viewed_ids(p.timeline), "visit_id", "left_semi")
+    outside_any = quality.daily_click_revenue(att.events_outside_visits(p.visits, clicks, p.heavy, 0, coarse))
+    outside_viewed = quality.daily_click_revenue(att.events_outside_visits(viewed_visits, clicks, p.heavy, 0, coarse))
+    total = quality.daily_click_revenue(clicks)
+    out = (total
+           .join(outside_any.select("kind", "day", F.col("revenue").alias("_out_any")), ["kind", "day"], "left")
+           .join(outside_viewed.select("kind", "day", F.col("revenue").alias("_out_viewed")), ["kind", "day"], "left"))
+    in_visit = F.col("revenue") - F.coalesce(F.col("_out_any"), F.lit(0.0))
+    viewed = F.col("revenue") - F.coalesce(F.col("_out_viewed"), F.lit(0.0))
+    return out.select("kind", "day", "clicks", "revenue", in_visit.alias("in_visit_revenue"),
+                      viewed.alias("viewed_visit_revenue"),
+                      F.when(F.col("revenue") != 0, viewed / F.col("revenue")).alias("viewed_share"))

@@ -262,4 +262,19 @@ ORACLE_SQL: dict[str, str] = {
         CAST(CASE WHEN {_list_body("substr(line, strpos(line, chr(9)) + 1)")} = '' THEN 0
              ELSE len(string_split({_list_body("substr(line, strpos(line, chr(9)) + 1)")}, ',')) END AS INTEGER) AS size,
         'sizes' AS tag FROM list_lines""",
+    "attributed_revenue_share": _with("""
+        SELECT kind, day, count(*) AS clicks, coalesce(sum(price), 0.0) AS revenue,
+               coalesce(sum(price) FILTER (WHERE in_visit), 0.0) AS in_visit_revenue,
+               coalesce(sum(price) FILTER (WHERE in_viewed), 0.0) AS viewed_visit_revenue,
+               CASE WHEN coalesce(sum(price), 0.0) <> 0
+                    THEN coalesce(sum(price) FILTER (WHERE in_viewed), 0.0) / coalesce(sum(price), 0.0) END AS viewed_share
+        FROM (
+          SELECT c.*,
+            EXISTS (SELECT 1 FROM visits_clean v WHERE v.user_id = c.user_id AND c.click_time >= v.visit_start_time
+                    AND c.click_time < v.visit_start_time + v.visit_duration) AS in_visit,
+            EXISTS (SELECT 1 FROM visits_clean v WHERE v.user_id = c.user_id AND c.click_time >= v.visit_start_time
+                    AND c.click_time < v.visit_start_time + v.visit_duration
+                    AND v.visit_id IN (SELECT visit_id FROM timeline WHERE event = 'access')) AS in_viewed
+          FROM (SELECT 'cpa' AS kind, * FROM cpa UNION ALL SELECT 'cpc' AS kind, * FROM cpc) c)
+        GROUP BY kind, day"""),
 }
