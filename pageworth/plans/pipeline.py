@@ -21,6 +21,7 @@ from pageworth.operators import cleaning
 from pageworth.operators.bootstrap import bootstrap_replicate_means, percentile_interval
 from pageworth.operators.reloads import VIEW_COLUMNS, drop_reloads
 from pageworth.operators.skew import heavy_users
+from pageworth.session import checkpoint_root
 from pageworth.sources.logs import scan_log
 
 PAGE_KEY = attr.PAGE_KEY
@@ -136,6 +137,12 @@ class PageValuePipeline:
         """Visit timeline plus ``visit_day``."""
         return self.timeline_with(self.config.lead_seconds)
 
+    @cached_property
+    def checkpointed_timeline(self) -> DataFrame:
+        """The timeline written once to the checkpoint folder, for queries that read it twice."""
+        checkpoint_root(self.spark)
+        return self.timeline.checkpoint(eager=True)
+
     # --- attribution -------------------------------------------------------------------
     def score(self, timeline: DataFrame, sums=None) -> DataFrame:
         return attr.downstream_revenue(timeline, self.heavy, self.config.coarse_bucket_seconds, sums)
@@ -158,11 +165,25 @@ class PageValuePipeline:
         return attr.supported_pages(self.stats, self.config.min_visits)
 
     # --- bootstrap -----------------------------------------------------------------------
+    @cached_property
+    def checkpointed_values(self) -> DataFrame:
+        """Visit-page values written once to the checkpoint folder (runs the plan up to here).
+
+        The report reads the values twice (for page statistics and as the
+        bootstrap sample); a reliable checkpoint computes the whole upstream
+        plan once and cuts its lineage, so a lost executor costs a re-read of
+        the checkpoint, not of the logs.
+        """
+        checkpoint_root(self.spark)
+        return self.values.checkpoint(eager=True)
+
     @cached_property
     def replicate_means(self) -> DataFrame:
         """Replicate means of every supported page's visit values."""
         c = self.config
-        values = (self.values.join(self.supported.select(*PAGE_KEY, "n"), PAGE_KEY, "inner")
+        values = self.checkpointed_values
+        supported = attr.supported_pages(attr.page_value_stats(values), c.min_visits)
+        values = (values.join(supported.select(*PAGE_KEY, "n"), PAGE_KEY, "inner")
                   .withColumn("_seedkey", F.xxhash64(*PAGE_KEY)))
         return bootstrap_replicate_means(
             values, PAGE_KEY, value_col="cpm_visit", size_col="n", unit_col="visit_id",
@@ -173,7 +194,8 @@ class PageValuePipeline:
     def report(self) -> DataFrame:
         """page_type, page_id, cpm, n, sd, bootstrap_mean, left_border, right_border."""
         interval = percentile_interval(self.replicate_means, PAGE_KEY, self.config.alpha)
-        return (self.supported.join(interval, PAGE_KEY, "left")
+        supported = attr.supported_pages(attr.page_value_stats(self.checkpointed_values), self.config.min_visits)
+        return (supported.join(interval, PAGE_KEY, "left")
                 .select(*PAGE_KEY, "cpm", "n", "sd", "bootstrap_mean", "left_border", "right_border"))
 
 

@@ -146,7 +146,7 @@ def _with_page_views(timeline: DataFrame) -> DataFrame:
 
 def visits_with_page_views(spark: SparkSession, root: str) -> DataFrame:
     """All timeline events of the visits that contain a page view."""
-    return _with_page_views(_pipe(spark, root).timeline)
+    return _with_page_views(_pipe(spark, root).checkpointed_timeline)
 
 
 def downstream_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +163,7 @@ def page_audit(spark: SparkSession, root: str, day: str = AUDIT_DAY, page_id: st
     if page_id is None:
         page_id = most_viewed_page_id(spark, root, day)
     p = PageValuePipeline(spark, root, DEFAULT.single_day(day), page_id=page_id)
-    return _with_page_views(p.timeline).orderBy("visit_start_time", "visit_id", "event_time")
+    return _with_page_views(p.checkpointed_timeline).orderBy("visit_start_time", "visit_id", "event_time")
 
 
 # --- attribution -----------------------------------------------------------------------
@@ -522,7 +522,7 @@ def attributed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     clicks = _priced_clicks(p).select(
         "kind", "day", "user_id", F.col("click_time").alias("event_time"), "price", F.lit(0).alias("lead"))
     coarse = p.config.coarse_bucket_seconds
-    viewed_visits = p.visits.join(_viewed_ids(p.timeline), "visit_id", "left_semi")
+    viewed_visits = p.visits.join(_viewed_ids(p.checkpointed_timeline), "visit_id", "left_semi")
     outside_any = quality.daily_click_revenue(att.events_outside_visits(p.visits, clicks, p.heavy, 0, coarse))
     outside_viewed = quality.daily_click_revenue(att.events_outside_visits(viewed_visits, clicks, p.heavy, 0, coarse))
     total = quality.daily_click_revenue(clicks)
