@@ -161,7 +161,7 @@ def _interp(p: float) -> str:
     return f"CASE WHEN len(cpms) > 0 THEN {s}[{lo} + 1] + ({pos} - {lo}) * ({s}[{hi} + 1] - {s}[{lo} + 1]) END"
 
 
-ORACLE_SQL: dict[str, str] = {
+QUERY_SQL: dict[str, str] = {
     "access_views": _with("SELECT day, eventtime, request, user_id FROM access_views"),
     "request_paths": f"SELECT DISTINCT request, {PATH_SQL} AS path FROM access_log WHERE request IS NOT NULL",
     "event_times_utc": f"""SELECT eventtime, {_epoch('eventtime')} AS utc_seconds FROM (

@@ -1,4 +1,4 @@
-"""Small hand-made logs written as Parquet tables in a fresh folder."""
+"""Small hand-made logs written as Parquet tables in a fresh folder; every row is made up for the tests."""
 
 from __future__ import annotations
 

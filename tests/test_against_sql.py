@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from oracle import diff, duck_rows
+from sql_compare import diff, duck_rows
 from pageworth.plans import queries
-from pageworth.plans.sql_checks import ORACLE_SQL
+from pageworth.plans.sql_checks import QUERY_SQL
 
-NAMES = sorted(ORACLE_SQL)
+NAMES = sorted(QUERY_SQL)
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
@@ -17,7 +17,7 @@ def test_query_matches_sql(spark, data_dir, sample, name):
     root = os.path.join(data_dir, sample)
     df = getattr(queries, name)(spark, root)
     rows = [tuple(r) for r in df.collect()]
-    cols, expected = duck_rows(root, ORACLE_SQL[name])
+    cols, expected = duck_rows(root, QUERY_SQL[name])
     assert df.columns == cols
     extra, missing = diff(rows, expected)
     assert not extra and not missing, (extra[:3], missing[:3])

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from oracle import diff
+from sql_compare import diff
 from pageworth.plans import queries
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import diff
+from sql_compare import diff
 from pageworth.config import DEFAULT
 from pageworth.plans import queries
 from pageworth.plans.incremental import refresh_days
