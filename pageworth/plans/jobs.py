@@ -18,7 +18,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from pageworth.plans import queries
-from pageworth.sources.sinks import write_delimited, write_report, write_table
+from pageworth.session import scratch_folder
+from pageworth.sources.sinks import read_delimited, write_delimited, write_report, write_table
 
 
 def run_page_value_report(spark: SparkSession, tables: str, out: str, fmt: str = "parquet",
@@ -53,6 +54,61 @@ def run_quarantine(spark: SparkSession, tables: str, out: str) -> None:
     write_table(queries.click_quarantine(spark, tables), f"{out.rstrip('/')}/clicks", partition_by=["kind", "day"])
 
 
+# --- the same jobs writing to a fresh folder under the checkpoint root, read back ---------
+
+def _read_back_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+REPORT_SCHEMA = ("page_type int, page_id string, cpm double, n bigint, sd double, "
+                 "bootstrap_mean double, left_border double, right_border double")
+
+
+def page_value_report_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The report written as a table in a fresh folder, read back."""
+    out = scratch_folder(spark, "page-value-report")
+    run_page_value_report(spark, tables, out)
+    return spark.read.schema(REPORT_SCHEMA).parquet(out)
+
+
+def bootstrap_sample_file_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Bootstrapped sample lines written as TSV in a fresh folder, read back with their schema."""
+    out = scratch_folder(spark, "bootstrap-sample-file")
+    run_bootstrap_sample_file(spark, tables, out)
+    return read_delimited(spark, out, REPORT_SCHEMA, "\t")
+
+
+def sample_list_sizes_export(spark: SparkSession, tables: str) -> DataFrame:
+    """List sizes written as TSV in a fresh folder, read back with their schema."""
+    out = scratch_folder(spark, "sample-list-sizes")
+    run_sample_list_sizes(spark, tables, out)
+    return read_delimited(spark, out, "key string, size int, tag string", "\t")
+
+
+def precision_screen_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Precise pages written as CSV with a header in a fresh folder, read back with their schema."""
+    out = scratch_folder(spark, "precision-screen")
+    run_precision_screen(spark, tables, out)
+    schema = "page_type int, page_id string, cpm_avg double, n bigint, sd double, pvalue double"
+    return read_delimited(spark, out, schema, ",", header=True)
+
+
+def access_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected access rows written to a quarantine table (partitioned by day), read back."""
+    out = scratch_folder(spark, "access-quarantine")
+    rejected = queries.access_quarantine(spark, tables)
+    write_table(rejected, out, partition_by=["day"])
+    return _read_back_table(spark, out, rejected)
+
+
+def click_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected click rows written to a quarantine table (partitioned by kind and day), read back."""
+    out = scratch_folder(spark, "click-quarantine")
+    rejected = queries.click_quarantine(spark, tables)
+    write_table(rejected, out, partition_by=["kind", "day"])
+    return _read_back_table(spark, out, rejected)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pageworth")
     parser.add_argument("job", choices=["report", "samples", "sizes", "screen", "quarantine"])

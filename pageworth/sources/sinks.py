@@ -22,13 +22,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
     """Write ``df`` as delimited text (TSV by default), replacing earlier output.
 
-    NULLs are written as ``\\N`` in TSV, the convention of the exported
-    sample files, and as empty fields in CSV.
+    NULLs are written as ``\\N``, the convention of the exported sample
+    files, and empty strings as ``""``, so both read back as they were.
     """
-    null_value = "\\N" if sep == "\t" else ""
     (df.write.mode("overwrite")
-     .option("sep", sep).option("header", str(header).lower()).option("nullValue", null_value)
-     .option("emptyValue", "").csv(path))
+     .option("sep", sep).option("header", str(header).lower()).option("nullValue", null_value(sep))
+     .csv(path))
+
+
+def null_value(sep: str) -> str:
+    """How NULL is spelled in delimited text (the same for every separator)."""
+    return "\\N"
+
+
+def read_delimited(spark, path: str, schema, sep: str = "\t", header: bool = False):
+    """Read text written by ``write_delimited`` back with its schema."""
+    return (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
+            .option("nullValue", null_value(sep)).csv(path))
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -30,3 +30,18 @@ def test_export_jobs(spark, data_dir, tmp_path):
     assert len(samples.columns) == 8
     jobs.run_quarantine(spark, tables, str(tmp_path / "quarantine"))
     assert spark.read.parquet(str(tmp_path / "quarantine" / "access")).count() == queries.access_quarantine(spark, tables).count()
+
+
+def test_written_forms_read_back_equal(spark, data_dir):
+    from sql_compare import diff
+    tables = os.path.join(data_dir, "odd")
+    pairs = [(jobs.sample_list_sizes_export, queries.sample_list_sizes),
+             (jobs.precision_screen_export, queries.precision_screen),
+             (jobs.access_quarantine_table, queries.access_quarantine),
+             (jobs.click_quarantine_table, queries.click_quarantine),
+             (jobs.bootstrap_sample_file_export, queries.bootstrap_sample_file)]
+    for written, plain in pairs:
+        got, want = written(spark, tables), plain(spark, tables)
+        assert got.columns == want.columns
+        extra, missing = diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert not extra and not missing, written.__name__
