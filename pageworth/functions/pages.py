@@ -35,9 +35,7 @@ def rule_captures(path: Column) -> list[Column]:
             F.regexp_extract(path, PAGE_RULES[2][2], 1).alias("_rule_catalog")]
 
 
-def classify_captured(path: Column) -> tuple[Column, Column]:
-    """``(page_type, page_id)`` from a path column and the columns made by ``rule_captures``."""
-    product, listing, catalog = F.col("_rule_product"), F.col("_rule_listing"), F.col("_rule_catalog")
+def _first_match(path: Column, product: Column, listing: Column, catalog: Column) -> tuple[Column, Column]:
     rules = [
         (1, path.startswith("/product") & (product != ""), product),
         (2, path.startswith("/catalog/") & (listing != ""), listing),
@@ -54,31 +52,17 @@ def classify_captured(path: Column) -> tuple[Column, Column]:
 
 
 def with_page(df: DataFrame, path: Column, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``page_type`` and ``page_id`` of ``path`` (NULL when no rule matches).
+    """``keep`` columns plus ``_path``, ``page_type`` and ``page_id`` (NULL when no rule matches).
 
     The path and the rule captures are computed in their own projection, so
     each is evaluated once per row however many rules refer to it.
     """
     staged = df.select(*keep, path.alias("_path")).select(*keep, "_path", *rule_captures(F.col("_path")))
-    page_type, page_id = classify_captured(F.col("_path"))
+    page_type, page_id = _first_match(F.col("_path"), F.col("_rule_product"), F.col("_rule_listing"),
+                                      F.col("_rule_catalog"))
     return staged.select(*keep, "_path", page_type.alias("page_type"), page_id.alias("page_id"))
 
 
 def classify(path: Column) -> tuple[Column, Column]:
-    """``(page_type, page_id)`` of a path as two standalone expressions (for small inputs and tests)."""
-    product = F.regexp_extract(path, PAGE_RULES[0][2], 1)
-    listing = F.regexp_extract(path, PAGE_RULES[1][2], 1)
-    catalog = F.regexp_extract(path, PAGE_RULES[2][2], 1)
-    rules = [
-        (1, path.startswith("/product") & (product != ""), product),
-        (2, path.startswith("/catalog/") & (listing != ""), listing),
-        (3, path.startswith("/catalog/") & (catalog != ""), catalog),
-    ]
-    for page_type, prefix in _PREFIX_RULES:
-        rules.append((page_type, path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)))
-    type_expr = F.when(rules[0][1], F.lit(rules[0][0]))
-    id_expr = F.when(rules[0][1], rules[0][2])
-    for page_type, matched, page_id in rules[1:]:
-        type_expr = type_expr.when(matched, F.lit(page_type))
-        id_expr = id_expr.when(matched, page_id)
-    return type_expr.cast("int"), id_expr
+    """``(page_type, page_id)`` of a path as two standalone expressions (small inputs and tests)."""
+    return _first_match(path, *[F.regexp_extract(path, rule[2], 1) for rule in PAGE_RULES[:3]])

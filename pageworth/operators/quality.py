@@ -7,18 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.functions.pages import classify
+from pageworth.functions.pages import with_page
 from pageworth.functions.urls import request_path
 from pageworth.operators.cleaning import known
 
 
 def access_rejections(log: DataFrame, ok_status: str = "200") -> DataFrame:
     """Access rows the job drops, each with the first reason: status, no_user, no_page."""
-    page_type, _ = classify(request_path(F.col("request")))
+    cols = ["day", "eventtime", "request", "user_id", "status"]
     reason = (F.when(~F.coalesce(F.col("status") == F.lit(ok_status), F.lit(False)), F.lit("status"))
               .when(~known(F.col("user_id")), F.lit("no_user"))
-              .when(page_type.isNull(), F.lit("no_page")))
-    return (log.select("day", "eventtime", "request", "user_id", "status", reason.alias("reason"))
+              .when(F.col("page_type").isNull(), F.lit("no_page")))
+    return (with_page(log, request_path(F.col("request")), cols)
+            .select(*cols, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -60,10 +61,9 @@ def log_day_profile(logs: dict[str, DataFrame]) -> DataFrame:
 
 def unclassified_paths(views: DataFrame) -> DataFrame:
     """Paths of successful views that no page rule recognises: views and distinct users per path."""
-    path = request_path(F.col("request"))
-    page_type, _ = classify(path)
-    return (views.select(path.alias("path"), "user_id", page_type.alias("_t"))
-            .where(F.col("_t").isNull())
+    return (with_page(views, request_path(F.col("request")), ["user_id"])
+            .where(F.col("page_type").isNull())
+            .withColumnRenamed("_path", "path")
             .groupBy("path")
             .agg(F.count(F.lit(1)).alias("views"), F.countDistinct("user_id").alias("users")))
 

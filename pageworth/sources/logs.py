@@ -37,7 +37,11 @@ def scan_log(spark: SparkSession, path: str, name: str, start: str | None = None
     if start is not None and end is not None:
         df = df.where(in_window(start, end))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            parts = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect): keep the layout
+            return df
+        if parts < cores:
             df = df.repartition(cores)
     return df
