@@ -66,9 +66,14 @@ class PageValueState:
     def page_stats(self) -> DataFrame:
         return self.pages.current()
 
+    def pin_users(self, users: DataFrame, run: int) -> DataFrame:
+        """Write the run's user set once, so every step reads it instead of recomputing it."""
+        path = f"{self.state}/touched_users/run={run}"
+        users.select("user_id").distinct().write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("user_id string").parquet(path)
+
     def merge_users(self, pipeline: PageValuePipeline, users: DataFrame, run: int, note: str = "") -> None:
-        """Recompute ``users`` with ``pipeline`` (scoped to them) and commit the new rows as ``run``."""
-        users = users.select("user_id").distinct()
+        """Recompute ``users`` with ``pipeline`` (scoped to the same users) and commit the new rows as ``run``."""
         fresh = attr.visit_page_value(pipeline.scored, extra_keys=("visit_day", "user_id"))
         self.visit_values.write(fresh, users, run)
         new_rows = self.spark.read.schema(VISIT_VALUE_SCHEMA).parquet(f"{self.visit_values.rows_path}/run={run}")
@@ -107,7 +112,8 @@ def refresh_days(spark: SparkSession, tables: str, state: str, days: list[str],
                  config: PageValueConfig = DEFAULT) -> PageValueState:
     """Merge what ``days`` change into the stores under ``state``; rerunning a day changes nothing."""
     store = PageValueState(spark, state)
-    users = users_on_days(spark, tables, days, config)
+    run = RunManifest.new_run()
+    users = store.pin_users(users_on_days(spark, tables, days, config), run)
     pipeline = PageValuePipeline(spark, tables, config, users=users)
-    store.merge_users(pipeline, users, RunManifest.new_run(), note=",".join(days))
+    store.merge_users(pipeline, users, run, note=",".join(days))
     return store

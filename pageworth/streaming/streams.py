@@ -124,6 +124,7 @@ def reload_free_views_stream(spark: SparkSession, tables: str, state: str, confi
     c = config
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         _write_bronze(batch.drop("_log"), state, "access_log", batch_id)
         stored = spark.read.schema(schemas.ACCESS_LOG).parquet(_bronze_path(state, "access_log"))
         users = _batch_users(batch.select("user_id", F.lit(None).cast("string").alias("cookie")))
@@ -133,6 +134,7 @@ def reload_free_views_stream(spark: SparkSession, tables: str, state: str, confi
         heavy = heavy_users([views], c.heavy_rows, c.coarse_bucket_seconds)
         output.write(drop_reloads(classified, heavy, c.coarse_bucket_seconds), users, batch_id)
         manifest.commit(batch_id, "views")
+        batch.unpersist()
 
     stream = _tagged_union(spark, tables, ("access_log",), max_files_per_trigger)
     _run(stream, f"{state.rstrip('/')}/checkpoint", process)
@@ -153,9 +155,11 @@ def page_values_stream(spark: SparkSession, tables: str, state: str, config: Pag
     pages = PageValueState(spark, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         for name in LOGS:
             _write_bronze(_split(batch, name), state, name, batch_id)
-        users = _batch_users(batch)
+        users = pages.pin_users(_batch_users(batch), batch_id)
+        batch.unpersist()
         pipeline = PageValuePipeline(spark, f"{state.rstrip('/')}/bronze", config, users=users)
         pages.merge_users(pipeline, users, batch_id)
 
