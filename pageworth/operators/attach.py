@@ -92,3 +92,18 @@ def events_outside_visits(visits: DataFrame, events: DataFrame, heavy: DataFrame
     timed = ev.alias("e").join(vis.alias("v"), cond, "left_anti").drop("_b")
     untimed = events.where(F.col("event_time").isNull())
     return timed.unionByName(untimed)
+
+
+def viewed_visit_ids(timeline: DataFrame) -> DataFrame:
+    """Distinct ids of visits with at least one attached page view."""
+    return timeline.where(F.col("event") == ACCESS).select("visit_id").distinct()
+
+
+def visits_with_page_views(timeline: DataFrame) -> DataFrame:
+    """Every timeline row (clicks included) of the visits that have a page view; a semi-join on the ids."""
+    return timeline.join(viewed_visit_ids(timeline), "visit_id", "left_semi").select(*TIMELINE_COLUMNS)
+
+
+def order_timeline(timeline: DataFrame) -> DataFrame:
+    """One global listing by visit start, visit id and event time (a range-partitioned sort)."""
+    return timeline.orderBy("visit_start_time", "visit_id", "event_time")

@@ -116,3 +116,24 @@ def percentile_interval(means: DataFrame, keys: list[str], alpha: float = 0.05,
     return (means.groupBy(*keys).agg(q.alias("_q"))
             .select(*keys, F.col("_q")[0].alias("bootstrap_mean"),
                     F.col("_q")[1].alias("left_border"), F.col("_q")[2].alias("right_border")))
+
+
+def bootstrap_sample_table(df: DataFrame, array_col: str, seed_col: str, *, replicates: int = 1000,
+                           max_draws: int = 50_000, seed: int = 1234, alpha: float = 0.05,
+                           block_rows: int = 1_000_000) -> DataFrame:
+    """For rows that each hold a sample array: drop the array, append the bootstrap interval.
+
+    Every other column passes through unchanged and repeated rows stay
+    separate rows.  ``seed_col`` (a long, e.g. a hash of the row's text) seeds
+    each row's resampling, so the result does not depend on partitioning.  An
+    empty array gives NULL for all three interval columns.
+    """
+    keep = [c for c in df.columns if c != array_col]
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    values = rows.select("_row", F.col(seed_col).alias("_seedkey"), F.size(array_col).alias("_k"),
+                         F.posexplode(array_col).alias("_pos", "_value"))
+    means = bootstrap_replicate_means(values, ["_row"], value_col="_value", size_col="_k", unit_col="_pos",
+                                      seed_col="_seedkey", replicates=replicates, max_draws=max_draws,
+                                      seed=seed, block_rows=block_rows)
+    interval = percentile_interval(means, ["_row"], alpha)
+    return rows.join(interval, "_row", "left").select(*keep, "bootstrap_mean", "left_border", "right_border")

@@ -36,6 +36,11 @@ def classify_views(views: DataFrame, tz: str = "Europe/Moscow") -> DataFrame:
             .select("user_id", "access_time", "request", "page_type", "page_id"))
 
 
+def select_page(views: DataFrame, page_id: str) -> DataFrame:
+    """Drill-down: views of one page id, of any page type, compared as text."""
+    return views.where(F.col("page_id") == F.lit(page_id))
+
+
 def _clean_click(filter_col: Column, state_col: Column, cookie: Column) -> Column:
     # not fraud (filter NULL or 0), an ordinary visitor (state exactly 1), a known cookie
     return (F.coalesce(filter_col, F.lit(0)) == 0) & (F.coalesce(state_col, F.lit(-1)) == 1) & known(cookie)

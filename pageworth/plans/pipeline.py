@@ -85,7 +85,7 @@ class PageValuePipeline:
     def classified(self) -> DataFrame:
         views = cleaning.classify_views(self.access_views, self.config.source_tz)
         if self.page_id is not None:
-            views = views.where(F.col("page_id") == F.lit(self.page_id))
+            views = cleaning.select_page(views, self.page_id)
         return views
 
     @cached_property

@@ -20,12 +20,12 @@ from pageworth.functions.urls import request_path
 from pageworth.operators import attach as att
 from pageworth.operators import attribution as attr
 from pageworth.operators import quality, sketches
-from pageworth.operators.bootstrap import bootstrap_replicate_means, percentile_interval
+from pageworth.operators.bootstrap import bootstrap_sample_table
 from pageworth.operators.precision import precision_pvalues as add_pvalues
 from pageworth.operators.precision import reliable_pages as keep_reliable
 from pageworth.plans.pipeline import PageValuePipeline, table_path
 from pageworth.sources.logs import read_table
-from pageworth.sources.text import list_length, number_list, parse_list_lines, parse_sample_lines, read_lines
+from pageworth.sources.text import parse_list_lines, parse_sample_lines, read_lines, sample_sizes
 
 PAGE_KEY = attr.PAGE_KEY
 TIMELINE = att.TIMELINE_COLUMNS
@@ -128,11 +128,11 @@ def visit_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_timeline(spark: SparkSession, root: str) -> DataFrame:
     """The visit timeline in ascending order of visit start, visit id and event time."""
-    return visit_timeline(spark, root).orderBy("visit_start_time", "visit_id", "event_time")
+    return att.order_timeline(visit_timeline(spark, root))
 
 
 def _viewed_ids(timeline: DataFrame) -> DataFrame:
-    return timeline.where(F.col("event") == att.ACCESS).select("visit_id").distinct()
+    return att.viewed_visit_ids(timeline)
 
 
 def viewed_visit_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +141,7 @@ def viewed_visit_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_page_views(timeline: DataFrame) -> DataFrame:
-    return timeline.join(_viewed_ids(timeline), "visit_id", "left_semi").select(*TIMELINE)
+    return att.visits_with_page_views(timeline)
 
 
 def visits_with_page_views(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +163,7 @@ def page_audit(spark: SparkSession, root: str, day: str = AUDIT_DAY, page_id: st
     if page_id is None:
         page_id = most_viewed_page_id(spark, root, day)
     p = PageValuePipeline(spark, root, DEFAULT.single_day(day), page_id=page_id)
-    return _with_page_views(p.checkpointed_timeline).orderBy("visit_start_time", "visit_id", "event_time")
+    return att.order_timeline(_with_page_views(p.checkpointed_timeline))
 
 
 # --- attribution -----------------------------------------------------------------------
@@ -411,30 +411,17 @@ def bootstrap_sample_file(spark: SparkSession, root: str, config: PageValueConfi
     distributed bootstrap, seeded from the line's text so the result does not
     depend on partitioning.
     """
-    lines = (read_lines(spark, table_path(root, "stat_lines"))
-             .withColumn("_row", F.monotonically_increasing_id())
-             .withColumn("_seedkey", F.xxhash64("line")))
-    parts = F.split(F.col("line"), "\t", 6)
-    rows = lines.select(
-        "_row", "_seedkey",
-        parts[0].try_cast("int").alias("page_type"), parts[1].alias("page_id"),
-        parts[2].try_cast("double").alias("cpm"), parts[3].try_cast("bigint").alias("n"),
-        parts[4].try_cast("double").alias("sd"), number_list(parts[5]).alias("cpms"))
-    values = rows.select("_row", "_seedkey", F.size("cpms").alias("_k"),
-                         F.posexplode("cpms").alias("_pos", "_value"))
-    means = bootstrap_replicate_means(
-        values, ["_row"], value_col="_value", size_col="_k", unit_col="_pos", seed_col="_seedkey",
-        replicates=config.replicates, max_draws=config.max_draws, seed=config.seed,
-        block_rows=config.bootstrap_block_rows)
-    interval = percentile_interval(means, ["_row"], config.alpha)
-    return (rows.join(interval, "_row", "left")
-            .select(*PAGE_KEY, "cpm", "n", "sd", "bootstrap_mean", "left_border", "right_border"))
+    lines = read_lines(spark, table_path(root, "stat_lines")).withColumn("_seedkey", F.xxhash64("line"))
+    with_seed = parse_sample_lines(lines, keep=("_seedkey",))
+    return bootstrap_sample_table(
+        with_seed, "cpms", "_seedkey", replicates=config.replicates, max_draws=config.max_draws,
+        seed=config.seed, alpha=config.alpha, block_rows=config.bootstrap_block_rows).drop("_seedkey")
 
 
 def sample_list_sizes(spark: SparkSession, root: str, tag: str = "sizes") -> DataFrame:
     """Length of each keyed number list, tagged with a constant label."""
     parsed = parse_list_lines(read_lines(spark, table_path(root, "list_lines")))
-    return parsed.select("key", list_length(F.col("list")).alias("size"), F.lit(tag).alias("tag"))
+    return sample_sizes(parsed, "key", "list", tag)
 
 
 def _page_stats(spark: SparkSession, root: str, mean_col: str = "cpm_avg") -> DataFrame:

@@ -45,3 +45,11 @@ def scan_log(spark: SparkSession, path: str, name: str, start: str | None = None
         if parts < cores:
             df = df.repartition(cores)
     return df
+
+
+def read_page_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A page statistics file: Parquet, or comma-separated text with a header."""
+    if fmt == "csv":
+        return (spark.read.schema(schemas.PAGE_STATS).option("header", "true")
+                .option("nullValue", "\\N").csv(path))
+    return read_table(spark, path, "page_stats")

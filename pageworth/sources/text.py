@@ -35,14 +35,16 @@ def list_length(text: Column) -> Column:
     return F.when(body == "", F.lit(0)).otherwise(F.size(F.split(body, ","))).cast("int")
 
 
-def parse_sample_lines(lines: DataFrame) -> DataFrame:
+def parse_sample_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``page_type \\t page_id \\t cpm \\t n \\t sd \\t [list]`` lines to typed columns.
 
     The line is split at its first five tabs.  Numbers that do not parse
-    (``\\N`` for a missing deviation, for example) become NULL.
+    (``\\N`` for a missing deviation, for example) become NULL.  ``keep``
+    columns of ``lines`` are passed through first.
     """
     parts = F.split(F.col("line"), "\t", 6)
     return lines.select(
+        *keep,
         parts[0].try_cast("int").alias("page_type"),
         parts[1].alias("page_id"),
         parts[2].try_cast("double").alias("cpm"),
@@ -55,3 +57,9 @@ def parse_list_lines(lines: DataFrame) -> DataFrame:
     """``key \\t [list]`` lines to ``key`` (text before the first tab) and the list text."""
     parts = F.split(F.col("line"), "\t", 2)
     return lines.select(parts[0].alias("key"), parts[1].alias("list"))
+
+
+def sample_sizes(df: DataFrame, key_col: str, list_col: str, tag: str) -> DataFrame:
+    """Per row: the key, the length of its bracketed number list and a constant tag."""
+    return df.select(F.col(key_col).alias("key"), list_length(F.col(list_col)).alias("size"),
+                     F.lit(tag).alias("tag"))

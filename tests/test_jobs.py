@@ -3,6 +3,7 @@
 import os
 
 from pageworth.plans import jobs, queries
+from sql_compare import diff
 from pageworth.sources import schemas
 
 
@@ -12,7 +13,9 @@ def test_report_job_writes_one_copy(spark, data_dir, tmp_path):
     first = jobs.run_page_value_report(spark, tables, out, min_visits=5).count()
     again = jobs.run_page_value_report(spark, tables, out, min_visits=5)  # a rerun replaces the output
     expected = queries.page_value_report(spark, tables, min_visits=5)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, expected.collect()))
+    # doubles summed by Spark may differ in the last bits between runs
+    extra, missing = diff([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()], rel=1e-12)
+    assert not extra and not missing
     assert first == again.count() > 0
 
 
@@ -33,7 +36,6 @@ def test_export_jobs(spark, data_dir, tmp_path):
 
 
 def test_written_forms_read_back_equal(spark, data_dir):
-    from sql_compare import diff
     tables = os.path.join(data_dir, "odd")
     pairs = [(jobs.sample_list_sizes_export, queries.sample_list_sizes),
              (jobs.precision_screen_export, queries.precision_screen),

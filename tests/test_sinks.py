@@ -29,3 +29,13 @@ def test_sample_lines_from_text_files(spark, tmp_path):
     parsed = parse_sample_lines(read_lines(spark, str(path), fmt="text"))
     assert [r.cpms for r in parsed.collect()] == [[1.0, 3.0], [1.0, 3.0]]
     assert parsed.where(F.col("sd").isNull()).count() == 2
+
+
+def test_page_stats_csv_round_trip(spark, data_dir, tmp_path):
+    from pageworth.sources.logs import read_page_stats
+    from pageworth.sources.sinks import write_delimited
+    stats = read_page_stats(spark, os.path.join(data_dir, "odd", "page_stats.parquet"))
+    out = str(tmp_path / "stats_csv")
+    write_delimited(stats, out, ",", header=True)
+    back = read_page_stats(spark, out, fmt="csv")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, stats.collect()), key=str)
