@@ -65,28 +65,28 @@ REPORT_SCHEMA = ("page_type int, page_id string, cpm double, n bigint, sd double
 
 
 def page_value_report_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The report written as a table in a fresh folder, read back."""
+    """Per supported page, mean value with a bootstrap median and 95 percent interval; written as a table, read back."""
     out = scratch_folder(spark, "page-value-report")
     run_page_value_report(spark, tables, out)
     return spark.read.schema(REPORT_SCHEMA).parquet(out)
 
 
 def bootstrap_sample_file_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Bootstrapped sample lines written as TSV in a fresh folder, read back with their schema."""
+    """Each exported sample line with a bootstrap median and interval of its list; written as TSV, read back."""
     out = scratch_folder(spark, "bootstrap-sample-file")
     run_bootstrap_sample_file(spark, tables, out)
     return read_delimited(spark, out, REPORT_SCHEMA, "\t")
 
 
 def sample_list_sizes_export(spark: SparkSession, tables: str) -> DataFrame:
-    """List sizes written as TSV in a fresh folder, read back with their schema."""
+    """Length of each keyed number list with a constant tag; written as TSV, read back."""
     out = scratch_folder(spark, "sample-list-sizes")
     run_sample_list_sizes(spark, tables, out)
     return read_delimited(spark, out, "key string, size int, tag string", "\t")
 
 
 def precision_screen_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Precise pages written as CSV with a header in a fresh folder, read back with their schema."""
+    """Pages of the statistics file whose mean is precise enough; written as CSV with a header, read back."""
     out = scratch_folder(spark, "precision-screen")
     run_precision_screen(spark, tables, out)
     schema = "page_type int, page_id string, cpm_avg double, n bigint, sd double, pvalue double"
@@ -94,7 +94,7 @@ def precision_screen_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def access_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejected access rows written to a quarantine table (partitioned by day), read back."""
+    """Access rows the job rejects, with the first reason; written to a quarantine table by day, read back."""
     out = scratch_folder(spark, "access-quarantine")
     rejected = queries.access_quarantine(spark, tables)
     write_table(rejected, out, partition_by=["day"])
@@ -102,7 +102,7 @@ def access_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def click_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejected click rows written to a quarantine table (partitioned by kind and day), read back."""
+    """Click rows the job rejects, with the first reason; written to a quarantine table by kind and day, read back."""
     out = scratch_folder(spark, "click-quarantine")
     rejected = queries.click_quarantine(spark, tables)
     write_table(rejected, out, partition_by=["kind", "day"])
