@@ -521,3 +521,28 @@ def attributed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return out.select("kind", "day", "clicks", "revenue", in_visit.alias("in_visit_revenue"),
                       viewed.alias("viewed_visit_revenue"),
                       F.when(F.col("revenue") != 0, viewed / F.col("revenue")).alias("viewed_share"))
+
+
+def page_value_by_entry_page(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's value split by whether the page opened the visit: landing pages versus browsing.
+
+    A visit's entry page is its first attached view (earliest second, then
+    page type, page id and request), found with a per-visit ``min`` of a
+    struct, an aggregate Spark combines map-side.  ``cpm_entry`` and
+    ``n_entry`` cover the visits the page opened, ``cpm_other`` and
+    ``n_other`` the rest; a side without visits is NULL and 0.
+    """
+    p = _pipe(spark, root)
+    first_view = (p.timeline.where(F.col("event") == att.ACCESS)
+                  .groupBy("visit_id")
+                  .agg(F.min(F.struct("event_time", "page_type", "page_id", "request")).alias("_first"))
+                  .select("visit_id", F.col("_first.page_type").alias("_entry_type"),
+                          F.col("_first.page_id").alias("_entry_id")))
+    values = p.values.join(first_view, "visit_id", "inner").withColumn(
+        "_entry", (F.col("page_type") == F.col("_entry_type")) & (F.col("page_id") == F.col("_entry_id")))
+    entry, value = F.col("_entry"), F.col("cpm_visit")
+    return values.groupBy(*PAGE_KEY).agg(
+        F.avg(F.when(entry, value)).alias("cpm_entry"),
+        F.count_if(entry).alias("n_entry"),
+        F.avg(F.when(~entry, value)).alias("cpm_other"),
+        F.count_if(~entry).alias("n_other"))

@@ -277,4 +277,17 @@ QUERY_SQL: dict[str, str] = {
                     AND v.visit_id IN (SELECT visit_id FROM timeline WHERE event = 'access')) AS in_viewed
           FROM (SELECT 'cpa' AS kind, * FROM cpa UNION ALL SELECT 'cpc' AS kind, * FROM cpc) c)
         GROUP BY kind, day"""),
+    "page_value_by_entry_page": _with("""
+        SELECT page_type, page_id,
+               avg(cpm_visit) FILTER (WHERE is_entry) AS cpm_entry, count(*) FILTER (WHERE is_entry) AS n_entry,
+               avg(cpm_visit) FILTER (WHERE NOT is_entry) AS cpm_other, count(*) FILTER (WHERE NOT is_entry) AS n_other
+        FROM (
+          SELECT v.*, (v.page_type = f.page_type AND v.page_id = f.page_id) AS is_entry
+          FROM vpv v JOIN (
+            SELECT visit_id, page_type, page_id FROM (
+              SELECT visit_id, page_type, page_id, row_number() OVER (
+                PARTITION BY visit_id ORDER BY event_time, page_type, page_id, request) AS rn
+              FROM timeline WHERE event = 'access') WHERE rn = 1) f
+          ON v.visit_id = f.visit_id)
+        GROUP BY page_type, page_id"""),
 }
