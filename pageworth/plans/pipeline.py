@@ -19,7 +19,7 @@ from pageworth.operators import attach as att
 from pageworth.operators import attribution as attr
 from pageworth.operators import cleaning
 from pageworth.operators.bootstrap import bootstrap_replicate_means, percentile_interval
-from pageworth.operators.reloads import VIEW_COLUMNS, drop_reloads
+from pageworth.operators.reloads import drop_reloads
 from pageworth.operators.skew import heavy_users
 from pageworth.session import checkpoint_root
 from pageworth.sources.logs import scan_log
@@ -199,4 +199,4 @@ class PageValuePipeline:
                 .select(*PAGE_KEY, "cpm", "n", "sd", "bootstrap_mean", "left_border", "right_border"))
 
 
-__all__ = ["PageValuePipeline", "table_path", "VIEW_COLUMNS"]
+__all__ = ["PageValuePipeline", "table_path"]
