@@ -102,3 +102,23 @@ def test_interval_join_and_running_sum_match_brute_force(spark, plan):
                           if any(v[1] == e[0] and e[2] is not None and v[2] - e[7] <= e[2] < v[2] + v[3] for v in visits))
     all_keys = Counter((e[0], e[2], e[7]) for e in events)
     assert Counter((r.user_id, r.event_time, r.lead) for r in outside) == all_keys - inside_keys
+
+
+def test_downstream_revenue_never_rises(spark, data_dir):
+    import os
+    from pageworth.config import DEFAULT
+    from pageworth.plans.pipeline import PageValuePipeline
+    config = DEFAULT.but(heavy_rows=50, coarse_bucket_seconds=600)  # force split chunks on real data
+    rows = PageValuePipeline(spark, os.path.join(data_dir, "sf0.01"), config).scored.collect()
+    by_visit = {}
+    for r in rows:
+        by_visit.setdefault(r.visit_id, []).append(r)
+    checked = 0
+    for visit_rows in by_visit.values():
+        if any(r.price is not None and r.price < 0 for r in visit_rows):
+            continue
+        visit_rows.sort(key=lambda r: r.event_time)
+        values = [r.pre_cpm if r.pre_cpm is not None else 0.0 for r in visit_rows]
+        assert all(a >= b - 1e-9 for a, b in zip(values, values[1:]))
+        checked += 1
+    assert checked > 100
