@@ -546,3 +546,38 @@ def page_value_by_entry_page(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(entry).alias("n_entry"),
         F.avg(F.when(~entry, value)).alias("cpm_other"),
         F.count_if(~entry).alias("n_other"))
+
+
+# Visit duration bands, in seconds: (lower bound, label); each band runs to the next bound.
+DURATION_BANDS = ((0, "0s"), (1, "1s-1m"), (60, "1m-5m"), (300, "5m-30m"), (1800, "30m-2h"), (7200, "2h+"))
+
+
+def visit_duration_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Clean visits by duration band, with what got attached to them, to judge the visit window.
+
+    Per band: visits, visits with at least one attached view, attached views,
+    CPA and CPC clicks and their revenue.  Zero-length visits can only catch
+    views through the logging lead.
+    """
+    p = _pipe(spark, root)
+    per_visit = p.timeline.groupBy("visit_id").agg(
+        F.count_if(F.col("event") == att.ACCESS).alias("views"),
+        F.count_if(F.col("event") == att.CPA_CLICK).alias("cpa_clicks"),
+        F.count_if(F.col("event") == att.CPC_CLICK).alias("cpc_clicks"),
+        F.sum(F.when(F.col("event") != att.ACCESS, F.col("price"))).alias("revenue"))
+    band = low_of = None
+    for low, label in reversed(DURATION_BANDS):  # widest bound first: the first match is the band
+        cond = F.col("visit_duration") >= F.lit(low)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+        low_of = F.when(cond, F.lit(low)) if low_of is None else low_of.when(cond, F.lit(low))
+    visits = (p.visits.select("visit_id", band.alias("band"), low_of.cast("bigint").alias("band_start"))
+              .where(F.col("band").isNotNull())
+              .join(per_visit, "visit_id", "left"))
+    views = F.coalesce(F.col("views"), F.lit(0))
+    return visits.groupBy("band", "band_start").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(views > 0).alias("visits_with_views"),
+        F.sum(views).cast("bigint").alias("views"),
+        F.sum(F.coalesce(F.col("cpa_clicks"), F.lit(0))).cast("bigint").alias("cpa_clicks"),
+        F.sum(F.coalesce(F.col("cpc_clicks"), F.lit(0))).cast("bigint").alias("cpc_clicks"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))

@@ -290,4 +290,28 @@ QUERY_SQL: dict[str, str] = {
               FROM timeline WHERE event = 'access') WHERE rn = 1) f
           ON v.visit_id = f.visit_id)
         GROUP BY page_type, page_id"""),
+    "visit_duration_profile": _with("""
+        SELECT band, CAST(band_start AS BIGINT) AS band_start, count(*) AS visits,
+               count(*) FILTER (WHERE coalesce(views, 0) > 0) AS visits_with_views,
+               CAST(sum(coalesce(views, 0)) AS BIGINT) AS views,
+               CAST(sum(coalesce(cpa_clicks, 0)) AS BIGINT) AS cpa_clicks,
+               CAST(sum(coalesce(cpc_clicks, 0)) AS BIGINT) AS cpc_clicks,
+               coalesce(sum(revenue), 0.0) AS revenue
+        FROM (
+          SELECT v.visit_id,
+            CASE WHEN v.visit_duration >= 7200 THEN '2h+' WHEN v.visit_duration >= 1800 THEN '30m-2h'
+                 WHEN v.visit_duration >= 300 THEN '5m-30m' WHEN v.visit_duration >= 60 THEN '1m-5m'
+                 WHEN v.visit_duration >= 1 THEN '1s-1m' WHEN v.visit_duration >= 0 THEN '0s' END AS band,
+            CASE WHEN v.visit_duration >= 7200 THEN 7200 WHEN v.visit_duration >= 1800 THEN 1800
+                 WHEN v.visit_duration >= 300 THEN 300 WHEN v.visit_duration >= 60 THEN 60
+                 WHEN v.visit_duration >= 1 THEN 1 WHEN v.visit_duration >= 0 THEN 0 END AS band_start,
+            t.views, t.cpa_clicks, t.cpc_clicks, t.revenue
+          FROM visits_clean v LEFT JOIN (
+            SELECT visit_id, count(*) FILTER (WHERE event = 'access') AS views,
+                   count(*) FILTER (WHERE event = 'cpa click') AS cpa_clicks,
+                   count(*) FILTER (WHERE event = 'cpc click') AS cpc_clicks,
+                   sum(CASE WHEN event <> 'access' THEN price END) AS revenue
+            FROM timeline GROUP BY visit_id) t ON v.visit_id = t.visit_id)
+        WHERE band IS NOT NULL
+        GROUP BY band, band_start"""),
 }
