@@ -98,7 +98,8 @@ def page_id_views(spark: SparkSession, root: str, page_id: str | None = None,
     """Classified views of one page id, of any type, before reload removal."""
     if page_id is None:
         page_id = most_viewed_page_id(spark, root, start)
-    return PageValuePipeline(spark, root, DEFAULT.but(start=start, end=end), page_id=page_id).classified
+    p = PageValuePipeline(spark, root, DEFAULT.but(start=start, end=end), page_id=page_id)
+    return p.classified if page_id is not None else p.classified.limit(0)
 
 
 # --- timeline -------------------------------------------------------------------------
@@ -163,6 +164,8 @@ def page_audit(spark: SparkSession, root: str, day: str = AUDIT_DAY, page_id: st
     if page_id is None:
         page_id = most_viewed_page_id(spark, root, day)
     p = PageValuePipeline(spark, root, DEFAULT.single_day(day), page_id=page_id)
+    if page_id is None:  # no classified view that day: nothing to audit
+        return p.timeline.select(*TIMELINE).limit(0)
     return att.order_timeline(_with_page_views(p.checkpointed_timeline))
 
 
