@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pageworth.session import checkpoint_root
+
 # Python workers receive this module's functions by value, so executors need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -129,7 +131,10 @@ def bootstrap_sample_table(df: DataFrame, array_col: str, seed_col: str, *, repl
     empty array gives NULL for all three interval columns.
     """
     keep = [c for c in df.columns if c != array_col]
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    # Row ids are pinned by a reliable checkpoint, so the exploded values and
+    # the rows they are joined back to always agree, even if a stage reruns.
+    checkpoint_root(df.sparkSession)
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     values = rows.select("_row", F.col(seed_col).alias("_seedkey"), F.size(array_col).alias("_k"),
                          F.posexplode(array_col).alias("_pos", "_value"))
     means = bootstrap_replicate_means(values, ["_row"], value_col="_value", size_col="_k", unit_col="_pos",
