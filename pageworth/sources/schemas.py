@@ -38,6 +38,15 @@ VISITS = T.StructType([
     T.StructField("user_id", T.StringType()),
 ])
 
+# A classified page view: the output of page classification and reload removal.
+PAGE_VIEW = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("access_time", T.LongType()),
+    T.StructField("request", T.StringType()),
+    T.StructField("page_type", T.IntegerType()),
+    T.StructField("page_id", T.StringType()),
+])
+
 TEXT_LINES = T.StructType([T.StructField("line", T.StringType())])
 
 PAGE_STATS = T.StructType([

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pageworth.config import DEFAULT, PageValueConfig
 from pageworth.operators import cleaning
-from pageworth.operators.reloads import VIEW_COLUMNS, drop_reloads
+from pageworth.operators.reloads import drop_reloads
 from pageworth.operators.skew import heavy_users
 from pageworth.plans.incremental import PageValueState
 from pageworth.plans.pipeline import PageValuePipeline, table_path
@@ -38,20 +39,35 @@ def read_log_stream(spark: SparkSession, path: str, name: str, max_files_per_tri
         return reader.option("basePath", parent).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _run(query_builder, checkpoint: str, batch_fn, output_mode: str = "append"):
-    query = (query_builder.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(batch_fn)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
+def _run(query_builder, checkpoint: str, batch_fn, output_mode: str = "append",
+         processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream; without ``processing_time`` it processes what is there and stops.
+
+    With ``processing_time`` (say ``"1 minute"``) the query keeps running and
+    the returned handle is the caller's to watch and stop.
+    """
+    writer = (query_builder.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(batch_fn))
+    if processing_time is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=processing_time).start()
 
 
 # --- click revenue -----------------------------------------------------------------------
 
 def click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str, sink: str,
                          config: PageValueConfig = DEFAULT, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the click logs that have arrived, then return the per-day table."""
+    start_click_revenue_stream(spark, tables, checkpoint, sink, config, max_files_per_trigger)
+    return spark.read.parquet(sink)
+
+
+def start_click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str, sink: str,
+                               config: PageValueConfig = DEFAULT, max_files_per_trigger: int | None = None,
+                               processing_time: str | None = None) -> StreamingQuery:
     """Running priced click revenue per kind and day, kept in a checkpointed state store.
 
     A plain streaming aggregation: the state holds one row per (kind, day),
@@ -72,8 +88,7 @@ def click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str, sink
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    _run(totals, checkpoint, write, output_mode="complete")
-    return spark.read.parquet(sink)
+    return _run(totals, checkpoint, write, output_mode="complete", processing_time=processing_time)
 
 
 # --- bronze storage shared by the stateful streams -------------------------------------
@@ -111,6 +126,20 @@ def _batch_users(batch: DataFrame) -> DataFrame:
 
 def reload_free_views_stream(spark: SparkSession, tables: str, state: str, config: PageValueConfig = DEFAULT,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the access log that has arrived, then return the current reload-free views."""
+    start_reload_free_views_stream(spark, tables, state, config, max_files_per_trigger)
+    return reload_free_views(spark, state)
+
+
+def reload_free_views(spark: SparkSession, state: str) -> DataFrame:
+    """The reload-free views currently committed under ``state``."""
+    manifest = RunManifest(spark, f"{state.rstrip('/')}/runs")
+    return KeyedStore(spark, f"{state.rstrip('/')}/views", ["user_id"], schemas.PAGE_VIEW, manifest).current()
+
+
+def start_reload_free_views_stream(spark: SparkSession, tables: str, state: str, config: PageValueConfig = DEFAULT,
+                                   max_files_per_trigger: int | None = None,
+                                   processing_time: str | None = None) -> StreamingQuery:
     """Deduplicated views kept current from the streaming access log.
 
     Each batch stores its rows, then recomputes reload removal for the users
@@ -118,9 +147,7 @@ def reload_free_views_stream(spark: SparkSession, tables: str, state: str, confi
     earlier emitted view that a late row turned into a reload is withdrawn.
     """
     manifest = RunManifest(spark, f"{state.rstrip('/')}/runs")
-    schema = spark.createDataFrame([], "user_id string, access_time bigint, request string, "
-                                   "page_type int, page_id string").schema
-    output = KeyedStore(spark, f"{state.rstrip('/')}/views", ["user_id"], schema, manifest)
+    output = KeyedStore(spark, f"{state.rstrip('/')}/views", ["user_id"], schemas.PAGE_VIEW, manifest)
     c = config
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -137,14 +164,22 @@ def reload_free_views_stream(spark: SparkSession, tables: str, state: str, confi
         batch.unpersist()
 
     stream = _tagged_union(spark, tables, ("access_log",), max_files_per_trigger)
-    _run(stream, f"{state.rstrip('/')}/checkpoint", process)
-    return output.current().select(*VIEW_COLUMNS)
+    return _run(stream, f"{state.rstrip('/')}/checkpoint", process, processing_time=processing_time)
 
 
 # --- page values ------------------------------------------------------------------------------
 
 def page_values_stream(spark: SparkSession, tables: str, state: str, config: PageValueConfig = DEFAULT,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the four logs that have arrived, then return the supported pages."""
+    start_page_values_stream(spark, tables, state, config, max_files_per_trigger)
+    stats = PageValueState(spark, state).page_stats()
+    return stats.where((F.col("cpm") > 0) & (F.col("n") > F.lit(int(config.min_visits))))
+
+
+def start_page_values_stream(spark: SparkSession, tables: str, state: str, config: PageValueConfig = DEFAULT,
+                             max_files_per_trigger: int | None = None,
+                             processing_time: str | None = None) -> StreamingQuery:
     """Page statistics kept current while the four logs stream in.
 
     Each batch stores its rows of every log, then merges the users it
@@ -164,6 +199,4 @@ def page_values_stream(spark: SparkSession, tables: str, state: str, config: Pag
         pages.merge_users(pipeline, users, batch_id)
 
     stream = _tagged_union(spark, tables, LOGS, max_files_per_trigger)
-    _run(stream, f"{state.rstrip('/')}/checkpoint", process)
-    stats = pages.page_stats()
-    return stats.where((F.col("cpm") > 0) & (F.col("n") > F.lit(int(config.min_visits))))
+    return _run(stream, f"{state.rstrip('/')}/checkpoint", process, processing_time=processing_time)

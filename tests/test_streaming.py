@@ -88,3 +88,18 @@ def test_incremental_refresh_any_order_with_reruns(spark, data_dir, tmp_path):
     extra, missing = diff([tuple(r) for r in store.page_stats().collect()], before)
     assert not extra and not missing
     _same(store.page_stats(), queries.page_value_stats(spark, tables))
+
+
+def test_continuous_click_revenue_stream(spark, arrivals, tmp_path):
+    from pageworth.streaming.streams import start_click_revenue_stream
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    _land(src, arrivals[0])
+    query = start_click_revenue_stream(spark, src, f"{state}/ckpt", f"{state}/sink", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for wave in arrivals[1:]:
+            _land(src, wave)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _same(spark.read.parquet(f"{state}/sink"), queries.daily_click_revenue(spark, src))
