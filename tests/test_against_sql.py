@@ -6,7 +6,7 @@ import pytest
 
 from sql_compare import diff, duck_rows
 from pageworth.plans import queries
-from pageworth.plans.sql_checks import QUERY_SQL
+from pageworth.plans.query_sql import QUERY_SQL
 
 NAMES = sorted(QUERY_SQL)
 
