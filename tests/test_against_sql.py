@@ -34,3 +34,17 @@ def test_page_audit_is_in_order(spark, data_dir):
     assert rows
     keys = [(r.visit_start_time, r.visit_id, r.event_time) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("name", ["deduplicated_views", "page_value_stats", "unattributed_clicks"])
+def test_results_ignore_session_time_zone(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = [tuple(r) for r in getattr(queries, name)(spark, root).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    _, expected = duck_rows(root, QUERY_SQL[name])
+    extra, missing = diff(rows, expected)
+    assert not extra and not missing
