@@ -105,5 +105,10 @@ def visits_with_page_views(timeline: DataFrame) -> DataFrame:
 
 
 def order_timeline(timeline: DataFrame) -> DataFrame:
-    """One global listing by visit start, visit id and event time (a range-partitioned sort)."""
-    return timeline.orderBy("visit_start_time", "visit_id", "event_time")
+    """One global listing by visit start, visit id and event time (a range-partitioned sort).
+
+    Rows of the same second are further ordered by event, page and price, so
+    the listing is the same on every run.
+    """
+    return timeline.orderBy("visit_start_time", "visit_id", "event_time", "event", "page_type", "page_id",
+                            "request", "price")

@@ -128,7 +128,7 @@ def _audit_sql() -> str:
     ctes = ctes.replace("page_id = '@@PAGE@@'", f"page_id = ({_TOP_PAGE})")
     return ("WITH " + ctes + f""", viewed AS (SELECT DISTINCT visit_id FROM timeline WHERE event = 'access')
 SELECT {TIMELINE_COLS} FROM timeline WHERE visit_id IN (SELECT visit_id FROM viewed)
-ORDER BY visit_start_time, visit_id, event_time""")
+ORDER BY visit_start_time, visit_id, event_time, event, page_type NULLS FIRST, page_id NULLS FIRST, request NULLS FIRST, price NULLS FIRST""")
 
 
 def _page_id_views_sql() -> str:
@@ -177,7 +177,7 @@ QUERY_SQL: dict[str, str] = {
     "attach_cpc_clicks": _with("SELECT visit_id, visit_start_time, visit_duration, user_id, event, event_time, price FROM att_cpc"),
     "attach_page_views": _with(f"SELECT {TIMELINE_COLS} FROM att_views"),
     "visit_timeline": _with(f"SELECT {TIMELINE_COLS} FROM timeline"),
-    "ordered_timeline": _with(f"SELECT {TIMELINE_COLS} FROM timeline ORDER BY visit_start_time, visit_id, event_time"),
+    "ordered_timeline": _with(f"SELECT {TIMELINE_COLS} FROM timeline ORDER BY visit_start_time, visit_id, event_time, event, page_type NULLS FIRST, page_id NULLS FIRST, request NULLS FIRST, price NULLS FIRST"),
     "viewed_visit_ids": _with("SELECT DISTINCT visit_id FROM timeline WHERE event = 'access'"),
     "visits_with_page_views": _with(
         f"SELECT {TIMELINE_COLS} FROM timeline WHERE visit_id IN (SELECT visit_id FROM timeline WHERE event = 'access')"),

@@ -48,3 +48,14 @@ def test_results_ignore_session_time_zone(spark, data_dir, name):
     _, expected = duck_rows(root, QUERY_SQL[name])
     extra, missing = diff(rows, expected)
     assert not extra and not missing
+
+
+@pytest.mark.parametrize("name", ["ordered_timeline", "page_audit"])
+def test_listing_order_matches_sql(spark, data_dir, name):
+    root = os.path.join(data_dir, "odd")
+    got = [tuple(r) for r in getattr(queries, name)(spark, root).collect()]
+    _, want = duck_rows(root, QUERY_SQL[name])
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        extra, missing = diff([g], [w])
+        assert not extra and not missing, (g, w)
