@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.operators.skew import interval_buckets, point_bucket, with_bucket_size
@@ -60,7 +60,7 @@ def _bucketed(visits: DataFrame, events: DataFrame, heavy: DataFrame, max_lead:
     return vis.drop("_bucket_seconds"), ev
 
 
-def _inside() -> F.Column:
+def _inside() -> Column:
     start, duration, t = F.col("visit_start_time"), F.col("visit_duration"), F.col("event_time")
     return (start - F.col("lead") <= t) & (t < start + duration)
 

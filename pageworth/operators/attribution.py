@@ -49,7 +49,7 @@ def downstream_revenue(timeline: DataFrame, heavy: DataFrame, coarse_seconds: in
                        F.lag(F.lit(1)).over(ordered).isNull().alias("_first"))
 
     # Chunk totals come from the windowed rows themselves (one row per chunk),
-    # so the timeline is shuffled and computed once for both branches.
+    # so both branches sit on the same shuffle of the timeline.
     later = (Window.partitionBy("visit_id").orderBy(F.col("_c").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (scanned.where(F.col("_first"))

@@ -40,7 +40,7 @@ def drop_reloads(views: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_40
                .withColumn("_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
 
     # The bucket summaries come from the same windowed rows, so both branches
-    # read one shuffle of the views and the upstream plan runs once.
+    # sit on the same shuffle of the views, which adaptive execution reuses.
     by_bucket = Window.partitionBy("user_id").orderBy("_b")
     boundary = (scanned.where(F.col("_last"))
                 .select("user_id", "_b", F.lag(page).over(by_bucket).alias("_bprev")))
