@@ -5,6 +5,7 @@ Each job computes one of the named queries and writes it with
 leaves exactly one complete copy.  Run them from the command line::
 
     python -m pageworth.plans.jobs report  --tables DIR --out PATH [--min-visits N] [--format parquet|tsv|csv]
+                                           [--start DAY --end DAY [--visits-end DAY]]
     python -m pageworth.plans.jobs samples --tables DIR --out PATH    # bootstrap of exported sample lines (TSV)
     python -m pageworth.plans.jobs sizes   --tables DIR --out PATH    # keyed list sizes (TSV)
     python -m pageworth.plans.jobs screen  --tables DIR --out PATH    # precision screen (CSV with header)
@@ -17,15 +18,23 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageworth.config import DEFAULT, PageValueConfig
 from pageworth.plans import queries
+from pageworth.plans.pipeline import PageValuePipeline
 from pageworth.session import scratch_folder
 from pageworth.sources.sinks import read_delimited, write_delimited, write_report, write_table
 
 
 def run_page_value_report(spark: SparkSession, tables: str, out: str, fmt: str = "parquet",
-                          min_visits: int = 1000, seed: int = 1234) -> DataFrame:
-    """Compute the page-value report and write it to ``out``; returns the written table."""
-    report = queries.page_value_report(spark, tables, min_visits=min_visits, seed=seed)
+                          min_visits: int = 1000, seed: int = 1234,
+                          config: PageValueConfig | None = None) -> DataFrame:
+    """Compute the page-value report and write it to ``out``; returns the written table.
+
+    ``config`` sets the windows and other parameters; ``min_visits`` and
+    ``seed`` override it.
+    """
+    config = (config or DEFAULT).but(min_visits=min_visits, seed=seed)
+    report = PageValuePipeline(spark, tables, config).report
     write_report(report, out, fmt)
     if fmt == "parquet":
         return spark.read.parquet(out)
@@ -117,10 +126,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "tsv", "csv"])
     parser.add_argument("--min-visits", type=int, default=1000)
     parser.add_argument("--seed", type=int, default=1234)
+    parser.add_argument("--start", default=DEFAULT.start, help="first event day (report)")
+    parser.add_argument("--end", default=DEFAULT.end, help="last event day (report)")
+    parser.add_argument("--visits-end", default=None, help="last visit day (report); a day before --end by default")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pageworth-{args.job}").getOrCreate()
     if args.job == "report":
-        run_page_value_report(spark, args.tables, args.out, args.format, args.min_visits, args.seed)
+        config = DEFAULT.with_window(args.start, args.end, args.visits_end)
+        run_page_value_report(spark, args.tables, args.out, args.format, args.min_visits, args.seed, config)
     elif args.job == "samples":
         run_bootstrap_sample_file(spark, args.tables, args.out)
     elif args.job == "sizes":
