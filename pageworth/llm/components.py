@@ -58,3 +58,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(upper.join(least, "a").select(F.inline(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
             .where("a <> b").distinct(), "links")
+
+
+def kept_members(members: DataFrame, key: str) -> DataFrame:
+    """Add ``component_id``, the smallest ``key`` of the row's ``part``, and ``kept``, whether that is the row's own.
+
+    Rows without a part are components of their own; rows without a key have none and are kept.
+    """
+    least = members.where("part is not null").groupBy("part").agg(F.min(key).alias("_least"), F.count("*").alias("_rows"))
+    shared = stored(least.where("_rows > 1").drop("_rows"), "shared-parts")
+    component = F.when(F.col(key).isNotNull(), F.coalesce("_least", key))
+    return (members.join(shared, "part", "left").withColumn("component_id", component)
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))).drop("part", "_least"))

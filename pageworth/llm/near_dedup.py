@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.llm.common import stored, without_rows
-from pageworth.llm.components import complete_groups, connected_components
+from pageworth.llm.components import complete_groups, connected_components, kept_members
 
 #: Hash functions; each has a minwise shingle, and the low byte of each makes the sketch.
 HASHES = 64
@@ -252,15 +252,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     alike = texts.select(tokens.alias("tokens")).select(F.xxhash64("tokens").alias("set_id"), "tokens")
     links = confirmed_links(groups, stored(alike, "alike-sets").dropDuplicates(["set_id"]), round(100 * similarity))
     linked = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    parts = (known.join(linked, "set_id", "left")
-             .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("part")))
-    parts = stored(parts, "parts")
-    least = parts.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
-    shared = stored(least.where("size > 1"), "shared-parts")
-    return (parts.join(shared, "part", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    parts = stored(known.join(linked, "set_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("part")),
+        "parts")
+    return kept_members(parts, "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
