@@ -8,9 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pageworth.llm import exact_dedup, mixing, packing, sharding, token_counts
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pageworth.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    packing,
+    sharding,
+    token_counts,
+    toxicity,
+    warc,
+)
 from pageworth.llm.common import read_table
 from pageworth.session import scratch_folder
 
@@ -19,6 +31,36 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(parts: int, part: int) -> Column:
+    """Whether a document belongs to one of ``parts`` random parts, by the checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == part
+
+
+def embedding_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of one label with a cosine of at least 0.98, as counts and components."""
+    return embedding_dedup.embedding_duplicates(read_table(spark, tables, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents whose sets of word pairs are at least 80 percent alike, as components."""
+    return near_dedup.near_duplicates(read_table(spark, tables, "documents"), words=2)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out."""
+    return toxicity.score_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), fold(5, 0))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; a quarter of the language tags is held out."""
+    return language.identify_languages(read_table(spark, tables, "documents"), fold(4, 2))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written to WARC archives and read back through the capture index."""
+    return warc.archived_pages(read_table(spark, tables, "pages"), scratch_folder(spark, "archives"))
+
+
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_dedup.exact_duplicates(read_table(spark, tables, "documents"))
