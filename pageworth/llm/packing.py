@@ -25,7 +25,9 @@ from pageworth.llm.common import stored, whole_text
 from pageworth.llm.tokens import byte_level_encoder, kept_in_worker, read_tokenizer, tokenizer_version
 
 #: Pieces packed together; a group wastes about one sequence.
-GROUP_PIECES = 50_000
+GROUP_PIECES = 20_000
+#: The local search ends after this many sequences in a row that it could not empty.
+PATIENCE = 10
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -45,7 +47,8 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
         if fitting:
             room = lengths[i] + (fitting & -fitting).bit_length() - 1
             at = by_room[room].pop()
-            rooms &= ~(not by_room[room]) << room if not by_room[room] else rooms
+            if not by_room[room]:
+                rooms &= ~(1 << room)
         else:
             room, at = capacity, len(bins)
             bins.append([])
@@ -76,10 +79,16 @@ def best_exchange(giver: list[int], taker: list[int], lengths: list[int],
 
 
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search among bins that are not full; squared fill grows with each exchange."""
+    """Local search among bins that are not full; squared fill grows with each exchange.
+
+    It tries to empty the emptiest bins first and ends when PATIENCE of them in a row stay.
+    """
     fill = [sum(lengths[i] for i in b) for b in bins]
     partly = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=fill.__getitem__)
+    failed = 0
     for at, emptiest in enumerate(partly):
+        if failed == PATIENCE:
+            break
         tried: set[tuple[int, ...]] = set()  # bins with the same lengths offer the same exchanges
         for other in reversed(partly[at + 1:]):
             while bins[emptiest] and fill[other] < capacity:
@@ -95,6 +104,9 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
                 bins[other] = [i for i in bins[other] if i not in returned] + list(given)
                 fill[emptiest] -= gain
                 fill[other] += gain
+            if not bins[emptiest]:
+                break
+        failed = failed + 1 if bins[emptiest] else 0
     return [b for b in bins if b]
 
 
