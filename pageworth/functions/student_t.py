@@ -1,13 +1,12 @@
 """Two-sided Student-t tail probability as an Arrow-batched pandas UDF.
 
-Spark has no t distribution.  The tail is the regularized incomplete beta
-function ``P(|T| >= |t|) = I_x(df/2, 1/2)`` with ``x = df / (df + t^2)``,
-evaluated with NumPy over whole Arrow batches: a continued fraction (modified
-Lentz) for the beta function and a Lanczos series for the log-gamma terms.
+Spark has no t distribution.  The density is integrated from ``|t|`` on with
+NumPy over whole Arrow batches, for any number of degrees of freedom.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -22,90 +21,37 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Lanczos approximation (g = 7, n = 9) coefficients for log-gamma.
-_LANCZOS_G = 7.0
-_LANCZOS = np.array([
-    0.99999999999980993, 676.5203681218851, -1259.1392167224028,
-    771.32342877765313, -176.61502916214059, 12.507343278686905,
-    -0.13857109526572012, 9.9843695780195716e-6, 1.5056327351493116e-7,
-])
+#: Nodes of the tail integral: y = exp(pi / 2 * sinh(k)) turns (0, inf) into the whole line, where equal steps suffice.
+_STEP = 1 / 32
+_K = np.arange(-4.2, 4.2, _STEP)
+_NODES = np.exp(np.pi / 2 * np.sinh(_K))
+_WEIGHTS = _STEP * np.pi / 2 * np.cosh(_K) * _NODES
 
 
-def log_gamma(z: np.ndarray) -> np.ndarray:
-    """log Gamma(z) for z > 0.5 (all arguments used here are at least 0.5)."""
-    z = np.asarray(z, dtype=float) - 1.0
-    acc = np.full_like(z, _LANCZOS[0])
-    for i in range(1, len(_LANCZOS)):
-        acc = acc + _LANCZOS[i] / (z + i)
-    t = z + _LANCZOS_G + 0.5
-    return 0.5 * np.log(2 * np.pi) + (z + 0.5) * np.log(t) - t + np.log(acc)
-
-
-def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, iterations: int = 300) -> np.ndarray:
-    """Continued fraction of the incomplete beta function (modified Lentz), vectorised."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iterations + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        step = d * c
-        h = h * step
-        if np.all(np.abs(step - 1.0) < 1e-15):
-            break
-    return h
-
-
-def regularized_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    a, b, x = (np.asarray(v, dtype=float) for v in (a, b, x))
-    out = np.zeros_like(x)
-    inner = (x > 0) & (x < 1)
-    out[x >= 1] = 1.0
-    if not inner.any():
-        return out
-    ai, bi, xi = a[inner], b[inner], x[inner]
-    log_front = (log_gamma(ai + bi) - log_gamma(ai) - log_gamma(bi)
-                 + ai * np.log(xi) + bi * np.log1p(-xi))
-    front = np.exp(log_front)
-    direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-    res = np.empty_like(xi)
-    if direct.any():
-        res[direct] = front[direct] * _beta_fraction(ai[direct], bi[direct], xi[direct]) / ai[direct]
-    flip = ~direct
-    if flip.any():
-        res[flip] = 1.0 - front[flip] * _beta_fraction(bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
-    out[inner] = res
-    return out
+def log_density_factor(df: np.ndarray) -> np.ndarray:
+    """log of Gamma((v + 1) / 2) / (Gamma(v / 2) * sqrt(v * pi)), without cancellation for large v."""
+    exact = [math.lgamma((v + 1) / 2) - math.lgamma(v / 2) - math.log(v / 2) / 2 if v < 200 else 0.0 for v in df]
+    series = -1 / (4 * df) + 1 / (24 * df**3) - 1 / (20 * df**5)
+    return np.where(df < 200, exact, series) - math.log(2 * math.pi) / 2
 
 
 def two_sided_t_pvalue(t: np.ndarray, df: np.ndarray) -> np.ndarray:
-    """``2 * P(T <= -|t|)`` for Student's t with ``df`` degrees of freedom; NaN where undefined."""
-    t = np.asarray(t, dtype=float)
-    df = np.asarray(df, dtype=float)
-    ok = np.isfinite(t) & np.isfinite(df) & (df > 0)
+    """``2 * P(T <= -|t|)`` for Student's t with ``df`` degrees of freedom; NaN where undefined.
+
+    The density right of ``|t|``, relative to its value there, is integrated
+    numerically, so small p-values keep their relative precision.
+    """
+    t, df = np.abs(np.asarray(t, dtype=float)), np.asarray(df, dtype=float)
     out = np.full(t.shape, np.nan)
-    if ok.any():
-        tt, dd = t[ok], df[ok]
-        x = dd / (dd + tt * tt)
-        out[ok] = np.clip(regularized_beta(dd / 2.0, np.full_like(dd, 0.5), x), 0.0, 1.0)
-    inf_t = np.isinf(t) & np.isfinite(df) & (df > 0)
-    out[inf_t] = 0.0
+    out[np.isinf(t) & np.isfinite(df) & (df > 0)] = 0.0
+    ok = np.isfinite(t) & np.isfinite(df) & (df > 0)
+    for rows in np.array_split(np.flatnonzero(ok), ok.sum() // 10_000 + 1):
+        x, v = t[rows, None], df[rows, None]
+        scale = 1 / (1 + x * (v + 1) / (v + x * x))  # about the length in which the density falls
+        y = scale * _NODES
+        fall = np.exp(-(v + 1) / 2 * np.log1p((2 * x * y + y * y) / (v + x * x)))
+        at_t = np.exp(log_density_factor(df[rows]) - (df[rows] + 1) / 2 * np.log1p(t[rows] ** 2 / df[rows]))
+        out[rows] = np.clip(2 * at_t * scale[:, 0] * (fall @ _WEIGHTS), 0.0, 1.0)
     return out
 
 

@@ -48,9 +48,12 @@ def _schema(df: DataFrame, keys: list[str], extra: list[tuple[str, T.DataType]])
 def bootstrap_replicate_means(values: DataFrame, keys: list[str], *, value_col: str, size_col: str,
                               unit_col: str, seed_col: str, replicates: int = 1000,
                               max_draws: int = 50_000, seed: int = 1234,
-                              block_rows: int = 1_000_000) -> DataFrame:
+                              block_rows: int = 1_000_000, sample_size: int | None = None) -> DataFrame:
     """Replicate means per group: columns ``keys + [replicate, mean]``.
 
+    Each replicate draws as many values as the group has, ``max_draws`` at
+    most, or exactly ``sample_size`` where that is given.
+
     ``values`` holds one row per sample value with the group ``keys``, the
     group size ``size_col``, a ``unit_col`` that is distinct within the group
     (it picks the block) and ``seed_col``, a long derived from the group that
@@ -71,7 +74,7 @@ def bootstrap_replicate_means(values: DataFrame, keys: list[str], *, value_col:
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
         n = int(first["_n"])
-        m = min(int(max_draws), n)
+        m = min(int(max_draws), n) if sample_size is None else int(sample_size)
         block = int(first["_block"])
         group_seed = int(first["_seedkey"]) & _MASK64
         layout = first["_sizes"]
@@ -101,13 +104,15 @@ def bootstrap_replicate_means(values: DataFrame, keys: list[str], *, value_col:
         out["_replicate"] = np.arange(replicates, dtype=np.int32)
         out["_sum"] = sums
         out["_m"] = m
+        out["_low"], out["_high"] = v[0], v[-1]
         return out
 
     sums_schema = _schema(values, keys, [("_replicate", T.IntegerType()), ("_sum", T.DoubleType()),
-                                         ("_m", T.LongType())])
+                                         ("_m", T.LongType()), ("_low", T.DoubleType()), ("_high", T.DoubleType())])
     partial = staged.groupBy(*keys, "_block").applyInPandas(draw, schema=sums_schema)
     return (partial.groupBy(*keys, "_replicate")
-            .agg((F.sum("_sum") / F.max("_m")).alias("mean"))
+            # rounding in the sums must not carry a mean out of the range of its values
+            .agg(F.greatest(F.min("_low"), F.least(F.max("_high"), F.sum("_sum") / F.max("_m"))).alias("mean"))
             .withColumnRenamed("_replicate", "replicate"))
 
 

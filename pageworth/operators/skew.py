@@ -5,10 +5,10 @@ interval join all work "per user" or "per visit".  A single crawler cookie can
 hold a large share of all rows, and a plain ``Window.partitionBy(user)`` or an
 equi-join on the user would put all of them in one task.  The helpers here
 split users into time buckets: ordinary users keep one coarse bucket (a day),
-while a heavy user gets buckets whose width is chosen from its row count so
-that each holds about ``target_rows`` rows.
+while a heavy user gets buckets whose width is chosen from its busiest ten
+minutes so that none holds many more than ``target_rows`` rows.
 
-Heavy users are found from the raw scans (user and day columns only), so the
+Heavy users are found from the raw scans (user and time columns only), so the
 expensive upstream plans are not run twice.  The heavy set has at most
 ``total_rows / target_rows`` rows, a provable bound; joins against it are left
 to adaptive execution, which broadcasts it once its real size is known.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_SIZE = "_bucket_seconds"
+SPAN_SECONDS = 600
 # Bucket of rows whose time is unknown; sorts before every real bucket.
 NULL_BUCKET = -(1 << 62)
 
@@ -29,21 +30,27 @@ NULL_BUCKET = -(1 << 62)
 def heavy_users(frames: list[DataFrame], target_rows: int, coarse_seconds: int) -> DataFrame:
     """Users with more than ``target_rows`` rows over ``frames`` and their bucket width in seconds.
 
-    Each frame needs ``user_id`` and ``day``.  The width spreads the user's
-    observed day span over ``rows / target_rows`` buckets, clamped to
-    ``[1, coarse_seconds]``.
+    Each frame needs ``user_id`` and ``span``, a label of the ten minutes that a
+    row falls in.  The width follows the user's busiest ten minutes, so a burst
+    is cut as finely as its own rate asks for; it lies in ``[1, coarse_seconds]``.
     """
-    rows = reduce(DataFrame.unionByName, [f.select("user_id", "day") for f in frames])
-    stats = (rows.groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("_rows"),
-                  F.min("day").alias("_d0"), F.max("day").alias("_d1"))
+    counts = [f.groupBy("user_id", "span").agg(F.count(F.lit(1)).alias("_rows"))
+              .groupBy("user_id").agg(F.sum("_rows").alias("_rows"), F.max("_rows").alias("_peak")) for f in frames]
+    stats = (reduce(DataFrame.unionByName, counts).groupBy("user_id")
+             .agg(F.sum("_rows").alias("_rows"), F.sum("_peak").alias("_peak"))
              .where(F.col("_rows") > F.lit(target_rows)))
-    span = (F.datediff(F.col("_d1"), F.col("_d0")) + 1).cast("long") * F.lit(86_400)
-    width = F.floor(span * F.lit(target_rows) / F.col("_rows"))
+    width = F.floor(F.lit(SPAN_SECONDS * target_rows) / F.col("_peak"))
     return stats.select("user_id", F.greatest(F.lit(1), F.least(F.lit(coarse_seconds), width))
                         .cast("long").alias(BUCKET_SIZE))
 
 
+def with_span(df: DataFrame, time: str) -> DataFrame:
+    """``user_id`` and the ten minutes of a time, given as ``yyyy-MM-dd HH:mm:ss`` text or as seconds."""
+    text = df.schema[time].dataType.simpleString() == "string"
+    span = F.substring(time, 1, len("yyyy-MM-dd HH:m")) if text else F.floor(F.col(time) / SPAN_SECONDS)
+    return df.select("user_id", span.alias("span"))
+
+
 def with_bucket_size(df: DataFrame, heavy: DataFrame, coarse_seconds: int) -> DataFrame:
     """Attach each row's bucket width: its user's heavy width, else ``coarse_seconds``."""
     return (df.join(heavy, "user_id", "left")

@@ -73,7 +73,9 @@ class PageValueState:
         return self.spark.read.schema("user_id string").parquet(path)
 
     def merge_users(self, pipeline: PageValuePipeline, users: DataFrame, run: int, note: str = "") -> None:
-        """Recompute ``users`` with ``pipeline`` (scoped to the same users) and commit the new rows as ``run``."""
+        """Recompute ``users`` with ``pipeline`` (scoped to the same users) and commit the new rows as ``run``, once."""
+        if not self.manifest.committed().where(F.col("run") == run).isEmpty():
+            return  # a replayed batch: its rows are visible already
         fresh = attr.visit_page_value(pipeline.scored, extra_keys=("visit_day", "user_id"))
         self.visit_values.write(fresh, users, run)
         new_rows = self.spark.read.schema(VISIT_VALUE_SCHEMA).parquet(f"{self.visit_values.rows_path}/run={run}")

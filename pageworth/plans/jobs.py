@@ -9,19 +9,21 @@ leaves exactly one complete copy.  Run them from the command line::
     python -m pageworth.plans.jobs samples --tables DIR --out PATH    # bootstrap of exported sample lines (TSV)
     python -m pageworth.plans.jobs sizes   --tables DIR --out PATH    # keyed list sizes (TSV)
     python -m pageworth.plans.jobs screen  --tables DIR --out PATH    # precision screen (CSV with header)
+                                           [--stats FILE.csv] [--mean-col NAME]
     python -m pageworth.plans.jobs quarantine --tables DIR --out PATH # rejected access and click rows
 """
 
 from __future__ import annotations
 
 import argparse
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pageworth.config import DEFAULT, PageValueConfig
 from pageworth.plans import queries
 from pageworth.plans.pipeline import PageValuePipeline
-from pageworth.session import scratch_folder
+from pageworth.session import checkpoint_root, scratch_folder
 from pageworth.sources.sinks import read_delimited, write_delimited, write_report, write_table
 
 
@@ -52,9 +54,9 @@ def run_sample_list_sizes(spark: SparkSession, tables: str, out: str, tag: str =
 
 
 def run_precision_screen(spark: SparkSession, tables: str, out: str, mean_col: str = "cpm_avg",
-                         level: float = 0.05) -> None:
-    """Keep the precise pages of the page statistics file and write them as CSV with a header."""
-    write_delimited(queries.precision_screen(spark, tables, mean_col=mean_col, level=level), out, ",", header=True)
+                         level: float = 0.05, stats_csv: str | None = None) -> None:
+    """Keep the precise pages of the page statistics, from the tables or a CSV file, and write them as CSV with a header."""
+    write_delimited(queries.precision_screen(spark, tables, mean_col, level, stats_csv), out, ",", header=True)
 
 
 def run_quarantine(spark: SparkSession, tables: str, out: str) -> None:
@@ -75,7 +77,8 @@ REPORT_SCHEMA = ("page_type int, page_id string, cpm double, n bigint, sd double
 
 def page_value_report_table(spark: SparkSession, tables: str) -> DataFrame:
     """Per supported page, mean value with a bootstrap median and 95 percent interval; written as a table, read back."""
-    out = scratch_folder(spark, "page-value-report")
+    # one folder for each set of tables, so that a later report replaces the earlier one
+    out = f"{checkpoint_root(spark)}/page-value-report-{zlib.crc32(tables.encode()):08x}"
     run_page_value_report(spark, tables, out)
     return spark.read.schema(REPORT_SCHEMA).parquet(out)
 
@@ -129,6 +132,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start", default=DEFAULT.start, help="first event day (report)")
     parser.add_argument("--end", default=DEFAULT.end, help="last event day (report)")
     parser.add_argument("--visits-end", default=None, help="last visit day (report); a day before --end by default")
+    parser.add_argument("--stats", default=None, help="CSV file of page statistics with a header (screen)")
+    parser.add_argument("--mean-col", default="cpm_avg", help="name of its mean column (screen)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pageworth-{args.job}").getOrCreate()
     if args.job == "report":
@@ -139,7 +144,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "sizes":
         run_sample_list_sizes(spark, args.tables, args.out)
     elif args.job == "screen":
-        run_precision_screen(spark, args.tables, args.out)
+        run_precision_screen(spark, args.tables, args.out, args.mean_col, stats_csv=args.stats)
     else:
         run_quarantine(spark, args.tables, args.out)
 

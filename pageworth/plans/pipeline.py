@@ -20,7 +20,7 @@ from pageworth.operators import attribution as attr
 from pageworth.operators import cleaning
 from pageworth.operators.bootstrap import bootstrap_replicate_means, percentile_interval
 from pageworth.operators.reloads import drop_reloads
-from pageworth.operators.skew import heavy_users
+from pageworth.operators.skew import heavy_users, with_span
 from pageworth.session import checkpoint_root
 from pageworth.sources.logs import scan_log
 
@@ -54,12 +54,12 @@ class PageValuePipeline:
     # --- scans -----------------------------------------------------------------
     def scan(self, name: str, start: str | None = None, end: str | None = None,
              spread: bool = False) -> DataFrame:
-        return scan_log(self.spark, table_path(self.root, name), name, start, end, spread)
+        return scan_log(self.spark, table_path(self.root, name), name, start, end)
 
     @cached_property
     def access_log(self) -> DataFrame:
         c = self.config
-        return self.scan("access_log", c.start, c.end, spread=True)
+        return self.scan("access_log", c.start, c.end)
 
     @cached_property
     def cpa_log(self) -> DataFrame:
@@ -102,16 +102,28 @@ class PageValuePipeline:
     def visits(self) -> DataFrame:
         return self._scoped(cleaning.clean_visits(self.visits_log))
 
+    def heavy_over(self, *inputs: str) -> DataFrame:
+        """Heavy users and their time-bucket widths, from the cleaned scans that a query reads."""
+        if inputs not in self._heavy:
+            times = {"access_views": "eventtime", "cpa": "click_time", "cpc": "click_time", "visits": "visit_start_time"}
+            c = self.config
+            self._heavy[inputs] = heavy_users([with_span(getattr(self, name), times[name]) for name in inputs],
+                                              c.heavy_rows, c.coarse_bucket_seconds)
+        return self._heavy[inputs]
+
     @cached_property
+    def _heavy(self) -> dict[tuple[str, ...], DataFrame]:
+        return {}
+
+    @property
     def heavy(self) -> DataFrame:
-        """Heavy users and their time-bucket widths, from the cleaned scans."""
-        c = self.config
-        return heavy_users([self.access_views, self.cpa, self.cpc], c.heavy_rows, c.coarse_bucket_seconds)
+        """Heavy users over all four logs."""
+        return self.heavy_over("access_views", "cpa", "cpc", "visits")
 
     # --- reloads and timeline ------------------------------------------------------
     @cached_property
     def deduplicated(self) -> DataFrame:
-        return drop_reloads(self.classified, self.heavy, self.config.coarse_bucket_seconds)
+        return drop_reloads(self.classified, self.heavy_over("access_views"), self.config.coarse_bucket_seconds)
 
     def view_events(self, lead: int | None = None) -> DataFrame:
         return att.page_view_events(self.deduplicated, self.config.lead_seconds if lead is None else lead)
@@ -124,8 +136,10 @@ class PageValuePipeline:
     def cpc_events(self) -> DataFrame:
         return att.click_events(self.cpc, att.CPC_CLICK)
 
-    def attach(self, events: DataFrame, max_lead: int) -> DataFrame:
-        return att.attach_events(self.visits, events, self.heavy, max_lead, self.config.coarse_bucket_seconds)
+    def attach(self, events: DataFrame, max_lead: int, *inputs: str) -> DataFrame:
+        """Place events inside visits; ``inputs`` names the logs they come from, all by default."""
+        heavy = self.heavy_over(*inputs, "visits") if inputs else self.heavy
+        return att.attach_events(self.visits, events, heavy, max_lead, self.config.coarse_bucket_seconds)
 
     def timeline_with(self, lead: int) -> DataFrame:
         """Views (with the given lead), CPA and CPC clicks attached to visits in one join."""

@@ -24,7 +24,7 @@ from pageworth.operators.bootstrap import bootstrap_sample_table
 from pageworth.operators.precision import precision_pvalues as add_pvalues
 from pageworth.operators.precision import reliable_pages as keep_reliable
 from pageworth.plans.pipeline import PageValuePipeline, table_path
-from pageworth.sources.logs import read_table
+from pageworth.sources.logs import read_page_stats, read_table
 from pageworth.sources.text import parse_list_lines, parse_sample_lines, read_lines, sample_sizes
 
 PAGE_KEY = attr.PAGE_KEY
@@ -107,19 +107,19 @@ def page_id_views(spark: SparkSession, root: str, page_id: str | None = None,
 def attach_cpa_clicks(spark: SparkSession, root: str) -> DataFrame:
     """CPA clicks inside the visits of the same visitor."""
     p = _pipe(spark, root)
-    return p.attach(p.cpa_events, 0).select(*TIMELINE[:7])
+    return p.attach(p.cpa_events, 0, "cpa").select(*TIMELINE[:7])
 
 
 def attach_cpc_clicks(spark: SparkSession, root: str) -> DataFrame:
     """CPC clicks inside the visits of the same visitor."""
     p = _pipe(spark, root)
-    return p.attach(p.cpc_events, 0).select(*TIMELINE[:7])
+    return p.attach(p.cpc_events, 0, "cpc").select(*TIMELINE[:7])
 
 
 def attach_page_views(spark: SparkSession, root: str, lead: int = DEFAULT.lead_seconds) -> DataFrame:
     """Deduplicated views inside visits of the same visitor, allowing a logging lead."""
     p = _pipe(spark, root)
-    return p.attach(p.view_events(lead), lead).select(*TIMELINE)
+    return p.attach(p.view_events(lead), lead, "access_views").select(*TIMELINE)
 
 
 def visit_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +362,7 @@ def early_view_offsets(spark: SparkSession, root: str, horizon: int = 300) -> Da
     p = _pipe(spark, root)
     visits = p.visits.withColumn("visit_duration", F.lit(0).cast("bigint"))
     events = p.view_events(horizon)
-    pairs = att.attach_events(visits, events, p.heavy, horizon, p.config.coarse_bucket_seconds)
+    pairs = att.attach_events(visits, events, p.heavy_over("access_views", "visits"), horizon, p.config.coarse_bucket_seconds)
     return (pairs.select((F.col("visit_start_time") - F.col("event_time")).cast("int").alias("offset"))
             .groupBy("offset").agg(F.count(F.lit(1)).alias("pairs")))
 
@@ -428,7 +428,7 @@ def sample_list_sizes(spark: SparkSession, root: str, tag: str = "sizes") -> Dat
 
 
 def _page_stats(spark: SparkSession, root: str, mean_col: str = "cpm_avg") -> DataFrame:
-    stats = read_table(spark, table_path(root, "page_stats"), "page_stats")
+    stats = spark.read.parquet(table_path(root, "page_stats"))
     return stats.select(*PAGE_KEY, mean_col, "n", "sd")
 
 
@@ -442,9 +442,11 @@ def reliable_pages(spark: SparkSession, root: str, level: float = 0.05) -> DataF
     return keep_reliable(precision_pvalues(spark, root), level)
 
 
-def precision_screen(spark: SparkSession, root: str, mean_col: str = "cpm_avg", level: float = 0.05) -> DataFrame:
-    """Read the page statistics file and keep the pages with a precise mean."""
-    return keep_reliable(add_pvalues(_page_stats(spark, root, mean_col), mean_col=mean_col), level)
+def precision_screen(spark: SparkSession, root: str, mean_col: str = "cpm_avg", level: float = 0.05,
+                     stats_csv: str | None = None) -> DataFrame:
+    """Read the page statistics, or a CSV file of them with a header, and keep the pages with a precise mean."""
+    stats = _page_stats(spark, root, mean_col) if stats_csv is None else read_page_stats(spark, stats_csv, "csv", mean_col)
+    return keep_reliable(add_pvalues(stats, mean_col=mean_col), level)
 
 
 
@@ -529,14 +531,15 @@ def attributed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 def page_value_by_entry_page(spark: SparkSession, root: str) -> DataFrame:
     """Each page's value split by whether the page opened the visit: landing pages versus browsing.
 
-    A visit's entry page is its first attached view (earliest second, then
-    page type, page id and request), found with a per-visit ``min`` of a
+    A visit's entry page is its first view, reloads included (earliest second,
+    then page type, page id and request), found with a per-visit ``min`` of a
     struct, an aggregate Spark combines map-side.  ``cpm_entry`` and
     ``n_entry`` cover the visits the page opened, ``cpm_other`` and
     ``n_other`` the rest; a side without visits is NULL and 0.
     """
     p = _pipe(spark, root)
-    first_view = (p.timeline.where(F.col("event") == att.ACCESS)
+    lead = p.config.lead_seconds
+    first_view = (p.attach(att.page_view_events(p.classified, lead), lead, "access_views")
                   .groupBy("visit_id")
                   .agg(F.min(F.struct("event_time", "page_type", "page_id", "request")).alias("_first"))
                   .select("visit_id", F.col("_first.page_type").alias("_entry_type"),
@@ -552,7 +555,7 @@ def page_value_by_entry_page(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Visit duration bands, in seconds: (lower bound, label); each band runs to the next bound.
-DURATION_BANDS = ((0, "0s"), (1, "1s-1m"), (60, "1m-5m"), (300, "5m-30m"), (1800, "30m-2h"), (7200, "2h+"))
+DURATION_BANDS = ((-(1 << 63), "negative"), (0, "0s"), (1, "1s-1m"), (60, "1m-5m"), (300, "5m-30m"), (1800, "30m-2h"), (7200, "2h+"))
 
 
 def visit_duration_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none, one is set under the SQL warehouse folder,
-    which is shared storage on a cluster.
+    A cluster must name a folder that all executors share; only in local mode
+    one is set under the SQL warehouse folder where the session has none.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         if not root:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(root)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.sources import schemas
+from pageworth.sources.sinks import read_text_columns
 
 
 def in_window(start: str, end: str) -> Column:
@@ -25,31 +26,22 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def scan_log(spark: SparkSession, path: str, name: str, start: str | None = None,
-             end: str | None = None, spread: bool = False) -> DataFrame:
-    """Read a day-partitioned log over an inclusive day window (whole table if no window).
-
-    With ``spread``, a scan that yields fewer partitions than the cluster has
-    cores (a log stored as a few large row groups, say) is dealt round-robin
-    over all cores before the per-row parsing; a log stored as many files is
-    left as it is, so at scale this adds no shuffle.
-    """
+             end: str | None = None) -> DataFrame:
+    """Read a day-partitioned log over an inclusive day window (whole table if no window)."""
     df = read_table(spark, path, name)
     if start is not None and end is not None:
         df = df.where(in_window(start, end))
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            parts = df.rdd.getNumPartitions()
-        except Exception:  # sessions without RDD access (Spark Connect): keep the layout
-            return df
-        if parts < cores:
-            df = df.repartition(cores)
     return df
 
 
-def read_page_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A page statistics file: Parquet, or comma-separated text with a header."""
-    if fmt == "csv":
-        return (spark.read.schema(schemas.PAGE_STATS).option("header", "true")
-                .option("nullValue", "\\N").csv(path))
-    return read_table(spark, path, "page_stats")
+def read_page_stats(spark: SparkSession, path: str, fmt: str = "parquet", mean_col: str = "cpm_avg") -> DataFrame:
+    """A page statistics file: Parquet, or comma-separated text with a header, whose mean column has any name.
+
+    A text file may have more columns, in any order; the key, the mean, ``n``
+    and ``sd`` are kept, and ``n_gtz`` where it is there.
+    """
+    if fmt != "csv":
+        return read_table(spark, path, "page_stats")
+    text = read_text_columns(spark, path, ",")
+    types = {"page_type": "int", "page_id": "string", mean_col: "double", "n": "bigint", "n_gtz": "bigint", "sd": "double"}
+    return text.select(*[F.col(c).cast(t).alias(c) for c, t in types.items() if c != "n_gtz" or c in text.columns])

@@ -8,7 +8,12 @@ one complete copy, and Spark's commit protocol marks a finished write with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: How NULL is spelled in delimited text.
+NULL_TEXT = "\\N"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -19,26 +24,40 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def text_options(sep: str, header: bool) -> dict[str, str]:
+    """One format for writing and reading: outer blanks and carriage returns are part of a value."""
+    return {"sep": sep, "header": str(header).lower(), "nullValue": NULL_TEXT, "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
     """Write ``df`` as delimited text (TSV by default), replacing earlier output.
 
-    NULLs are written as ``\\N``, the convention of the exported sample
-    files, and empty strings as ``""``, so both read back as they were.
+    NULLs are written as ``\\N``, the convention of the exported sample files,
+    and empty strings as ``""``.  A text that is ``\\N`` itself gets one more
+    backslash, which ``read_delimited`` takes off again.
     """
-    (df.write.mode("overwrite")
-     .option("sep", sep).option("header", str(header).lower()).option("nullValue", null_value(sep))
-     .csv(path))
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    kept = df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
+                           for c in texts})
+    kept.write.mode("overwrite").options(**text_options(sep, header)).csv(path)
 
 
-def null_value(sep: str) -> str:
-    """How NULL is spelled in delimited text (the same for every separator)."""
-    return "\\N"
+def read_delimited(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = "\t",
+                   header: bool = False) -> DataFrame:
+    """Read text written by ``write_delimited`` back with its schema."""
+    return _plain_texts(spark.read.schema(schema).options(**text_options(sep, header)).csv(path))
 
 
-def read_delimited(spark, path: str, schema, sep: str = "\t", header: bool = False):
-    """Read text written by ``write_delimited`` back with its schema."""
-    return (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-            .option("nullValue", null_value(sep)).csv(path))
+def read_text_columns(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Read delimited text with a header; every column is text."""
+    return _plain_texts(spark.read.options(**text_options(sep, True)).csv(path))
+
+
+def _plain_texts(df: DataFrame) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N$"), F.substring(F.col(c), 2, 1 << 30)).otherwise(F.col(c))
+                           for c in texts})
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:

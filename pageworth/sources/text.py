@@ -45,18 +45,18 @@ def parse_sample_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     parts = F.split(F.col("line"), "\t", 6)
     return lines.select(
         *keep,
-        parts[0].try_cast("int").alias("page_type"),
-        parts[1].alias("page_id"),
-        parts[2].try_cast("double").alias("cpm"),
-        parts[3].try_cast("bigint").alias("n"),
-        parts[4].try_cast("double").alias("sd"),
-        number_list(parts[5]).alias("cpms"))
+        F.get(parts, F.lit(0)).try_cast("int").alias("page_type"),
+        F.get(parts, F.lit(1)).alias("page_id"),
+        F.get(parts, F.lit(2)).try_cast("double").alias("cpm"),
+        F.get(parts, F.lit(3)).try_cast("bigint").alias("n"),
+        F.get(parts, F.lit(4)).try_cast("double").alias("sd"),
+        number_list(F.get(parts, F.lit(5))).alias("cpms"))
 
 
 def parse_list_lines(lines: DataFrame) -> DataFrame:
     """``key \\t [list]`` lines to ``key`` (text before the first tab) and the list text."""
     parts = F.split(F.col("line"), "\t", 2)
-    return lines.select(parts[0].alias("key"), parts[1].alias("list"))
+    return lines.select(F.get(parts, F.lit(0)).alias("key"), F.get(parts, F.lit(1)).alias("list"))
 
 
 def sample_sizes(df: DataFrame, key_col: str, list_col: str, tag: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pageworth.config import DEFAULT, PageValueConfig
 from pageworth.operators import cleaning
 from pageworth.operators.reloads import drop_reloads
-from pageworth.operators.skew import heavy_users
+from pageworth.operators.skew import heavy_users, with_span
 from pageworth.plans.incremental import PageValueState
 from pageworth.plans.pipeline import PageValuePipeline, table_path
 from pageworth.plans.store import KeyedStore, RunManifest
@@ -158,7 +158,7 @@ def start_reload_free_views_stream(spark: SparkSession, tables: str, state: str,
         views = cleaning.clean_page_views(stored.where(in_window(c.start, c.end)), c.ok_status) \
             .join(users, "user_id", "left_semi")
         classified = cleaning.classify_views(views, c.source_tz)
-        heavy = heavy_users([views], c.heavy_rows, c.coarse_bucket_seconds)
+        heavy = heavy_users([with_span(views, "eventtime")], c.heavy_rows, c.coarse_bucket_seconds)
         output.write(drop_reloads(classified, heavy, c.coarse_bucket_seconds), users, batch_id)
         manifest.commit(batch_id, "views")
         batch.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pageworth.operators import attach as att
 from pageworth.operators.attribution import downstream_revenue
 from pageworth.operators.reloads import drop_reloads
-from pageworth.operators.skew import heavy_users
+from pageworth.operators.skew import heavy_users, with_span
 
 SETTINGS = {"plain": (1_000_000, 86_400), "split": (5, 50)}
 
@@ -44,8 +44,8 @@ def _brute_reloads(rows):
 
 
 def _heavy(spark, df, target, coarse):
-    with_day = df.select("user_id", F.lit("2016-11-20").cast("date").alias("day"))
-    return heavy_users([with_day], target, coarse)
+    time = next(c for c in ("access_time", "event_time", "visit_start_time") if c in df.columns)
+    return heavy_users([with_span(df, time)], target, coarse)
 
 
 @pytest.mark.parametrize("plan", sorted(SETTINGS))
