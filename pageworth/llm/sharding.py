@@ -102,9 +102,12 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001) -
                   "shard-sizes")
     shard = F.lit(0)
     for b in shard_borders(rows, shards, tolerance):
+        if b.key >> KEY_BITS:  # behind the last key: no row lies above
+            continue
         above = F.col("_key") >= b.key
         if b.tie:
-            above = (F.col("_key") > b.key) | ((F.col("_key") == b.key) & (F.col("_tie") >= b.tie))
+            tie = F.lit(False) if b.tie >> KEY_BITS else F.col("_tie") >= b.tie
+            above = (F.col("_key") > b.key) | ((F.col("_key") == b.key) & tie)
         shard = shard + above.cast("int")
     placed = with_running_total(rows.withColumn("shard", shard).withColumn("_one", F.lit(1).cast("long")),
                                 "shard", ["_key", "_tie"], "_one", "slot")
