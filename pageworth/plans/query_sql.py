@@ -286,8 +286,10 @@ QUERY_SQL: dict[str, str] = {
           FROM vpv v JOIN (
             SELECT visit_id, page_type, page_id FROM (
               SELECT visit_id, page_type, page_id, row_number() OVER (
-                PARTITION BY visit_id ORDER BY event_time, page_type, page_id, request) AS rn
-              FROM timeline WHERE event = 'access') WHERE rn = 1) f
+                PARTITION BY visit_id ORDER BY access_time, page_type, page_id, request) AS rn
+              FROM visits_clean v JOIN classified c ON v.user_id = c.user_id
+               AND c.access_time >= v.visit_start_time - 60
+               AND c.access_time < v.visit_start_time + v.visit_duration) WHERE rn = 1) f
           ON v.visit_id = f.visit_id)
         GROUP BY page_type, page_id"""),
     "visit_duration_profile": _with("""
