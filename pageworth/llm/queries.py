@@ -23,7 +23,7 @@ from pageworth.llm import (
     toxicity,
     warc,
 )
-from pageworth.llm.common import read_table
+from pageworth.llm.common import read_table, whole_text
 from pageworth.session import scratch_folder
 
 
@@ -68,7 +68,9 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document in a mixture that gives small sources more room than their size."""
-    mixed = mixing.mix_sources(read_table(spark, tables, "documents"))
+    size = (F.octet_length(whole_text()) + 1).alias("size")  # texts themselves stay out of the shuffle
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", size)
+    mixed = mixing.mix_sources(docs, size=F.col("size"))
     return mixed.select("document.doc_id", "source", "size", "slot", "place")
 
 
