@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageworth.operators.attach import ACCESS
-from pageworth.operators.skew import point_bucket, with_bucket_size
+from pageworth.operators.skew import point_bucket, with_bucket_size, with_previous
 
 PAGE_KEY = ["page_type", "page_id"]
 
@@ -17,46 +17,99 @@ def _add_nullable(a: Column, b: Column) -> Column:
         F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
 
 
-def downstream_revenue(timeline: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_400,
-                       sums: dict[str, Column] | None = None) -> DataFrame:
-    """Add, per timeline row, the sum of a value over the rows of its visit at or after its second.
+def running_sums(timeline: DataFrame, heavy: DataFrame, coarse_seconds: int, sums: dict[str, Column],
+                 upwards: bool = False) -> DataFrame:
+    """Add, per timeline row, sums over the rows of its visit at or after its second; ``upwards``: at or before.
 
-    By default the value is ``price`` and the result column ``pre_cpm``: all
-    click revenue from that second to the end of the visit.  Rows in the same
-    second count (the frame is a RANGE frame), so a click in the same second
-    as a view is credited to the view.  NULL prices add nothing; the sum is
-    NULL only when every price it covers is NULL.
+    Rows of the same second count.  NULL values add nothing; a sum is NULL
+    only when every value it covers is NULL.
 
     Plan: a visit's rows are cut into time chunks (one per day for ordinary
-    visitors, finer for heavy ones).  A descending running sum runs inside each
-    (visit, chunk), and the totals of later chunks, from a small per-chunk
-    summary, are added on.  No window ever holds a whole hot visit.
+    visitors, finer for heavy ones).  A running sum runs inside each (visit,
+    chunk), and the totals of the chunks beyond, from a summary with one row per
+    chunk, are added on.  No window ever holds a whole hot visit.  The timeline
+    is read twice, so give it stored.
     """
-    if sums is None:
-        sums = {"pre_cpm": F.col("price")}
     base = timeline.columns
-    t = with_bucket_size(timeline, heavy, coarse_seconds).withColumn("_c", point_bucket(F.col("event_time")))
-    for name, value in sums.items():
-        t = t.withColumn("_v_" + name, value.cast("double"))
+    t = with_bucket_size(timeline, heavy, coarse_seconds).select(
+        *base, point_bucket(F.col("event_time")).alias("_c"), *[v.cast("double").alias("_v_" + n) for n, v in sums.items()])
+
+    def along(column: str) -> Column:
+        return F.col(column).asc() if upwards else F.col(column).desc()
 
-    in_chunk = (Window.partitionBy("visit_id", "_c").orderBy(F.col("event_time").desc())
+    in_chunk = (Window.partitionBy("visit_id", "_c").orderBy(along("event_time"))
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    whole_chunk = Window.partitionBy("visit_id", "_c")
-    ordered = Window.partitionBy("visit_id", "_c").orderBy(F.col("event_time").desc())
-    scanned = t.select(*base, "_c",
-                       *[F.sum("_v_" + n).over(in_chunk).alias("_in_" + n) for n in sums],
-                       *[F.sum("_v_" + n).over(whole_chunk).alias("_tot_" + n) for n in sums],
-                       F.lag(F.lit(1)).over(ordered).isNull().alias("_first"))
-
-    # Chunk totals come from the windowed rows themselves (one row per chunk),
-    # so both branches sit on the same shuffle of the timeline.
-    later = (Window.partitionBy("visit_id").orderBy(F.col("_c").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (scanned.where(F.col("_first"))
-               .select("visit_id", "_c", *[F.sum("_tot_" + n).over(later).alias("_later_" + n) for n in sums]))
-
-    joined = scanned.join(offsets, ["visit_id", "_c"], "inner")
-    return joined.select(*base, *[_add_nullable(F.col("_in_" + n), F.col("_later_" + n)).alias(n) for n in sums])
+    beyond = Window.partitionBy("visit_id").orderBy(along("_c")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (t.groupBy("visit_id", "_c").agg(*[F.sum("_v_" + n).alias("_tot_" + n) for n in sums])
+              .select("visit_id", "_c", *[F.sum("_tot_" + n).over(beyond).alias("_far_" + n) for n in sums]))
+    near = t.repartition("visit_id", "_c").select(*base, "_c", *[F.sum("_v_" + n).over(in_chunk).alias("_near_" + n) for n in sums])
+    return (near.join(totals, ["visit_id", "_c"], "inner")
+            .select(*base, *[_add_nullable(F.col("_near_" + n), F.col("_far_" + n)).alias(n) for n in sums]))
+
+
+def downstream_revenue(timeline: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_400,
+                       sums: dict[str, Column] | None = None) -> DataFrame:
+    """Add, per timeline row, the sum of a value over the rows of its visit at or after its second.
+
+    By default the value is ``price`` and the result column ``pre_cpm``: all
+    click revenue from that second to the end of the visit.  A click in the
+    same second as a view is credited to the view.
+    """
+    return running_sums(timeline, heavy, coarse_seconds, sums or {"pre_cpm": F.col("price")})
+
+
+def divided_revenue(timeline: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_400) -> DataFrame:
+    """Revenue per page with each click's price shared equally among the views of its visit up to its second.
+
+    A running count gives each click its number of views, and a view collects
+    the shares of the clicks that follow it.  Clicks without a view before them
+    give nothing.  Returns page_type, page_id, views, visits and revenue.
+    """
+    viewed = F.col("event") == ACCESS
+    counted = running_sums(timeline, heavy, coarse_seconds, {"_views": F.when(viewed, 1).otherwise(0)}, upwards=True)
+    share = F.when(~viewed & (F.col("_views") > 0), F.coalesce("price", F.lit(0.0)) / F.col("_views")).otherwise(0.0)
+    shared = running_sums(counted, heavy, coarse_seconds, {"_revenue": share})
+    return (shared.where(viewed).groupBy("visit_id", *PAGE_KEY)
+            .agg(F.count("*").alias("views"), F.sum("_revenue").alias("revenue"))
+            .groupBy(*PAGE_KEY).agg(F.sum("views").alias("views"), F.count("*").alias("visits"),
+                                    F.sum("revenue").alias("revenue")))
+
+
+def page_transitions(scored: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_400) -> DataFrame:
+    """Steps from one page to the next within visits, valued by the revenue that follows the arrival.
+
+    ``scored`` holds timeline rows with ``pre_cpm``.  Views of the same second
+    follow each other by page and request; clicks in between do not break a
+    step.  Returns from_type, from_id, to_type, to_id, steps, n (visits with
+    such a step) and cpm (mean over these visits of the visit's mean step value).
+    """
+    columns = ["visit_id", "event_time", *PAGE_KEY, "request", "pre_cpm"]
+    views = (with_bucket_size(scored.where(F.col("event") == ACCESS).select("user_id", *columns), heavy, coarse_seconds)
+             .select(*columns, point_bucket(F.col("event_time")).alias("_b")))
+    steps = with_previous(views, "visit_id", "_b", [F.col(c) for c in columns[1:]], F.struct(*PAGE_KEY), "_from")
+    step = ["from_type", "from_id", "to_type", "to_id"]
+    return (steps.where(F.col("_from").isNotNull())
+            .select("visit_id", F.col("_from.page_type").alias("from_type"), F.col("_from.page_id").alias("from_id"),
+                    F.col("page_type").alias("to_type"), F.col("page_id").alias("to_id"), "pre_cpm")
+            .groupBy("visit_id", *step).agg(F.count("*").alias("steps"), F.avg("pre_cpm").alias("value"))
+            .groupBy(*step).agg(F.sum("steps").alias("steps"), F.count("*").alias("n"), F.avg("value").alias("cpm")))
+
+
+def single_visitor_influence(values: DataFrame) -> DataFrame:
+    """How far each page's mean value moves when all visits of any one visitor are left out.
+
+    ``values`` holds user_id, page key and cpm_visit.  Returns cpm, n, visitors
+    and the smallest and largest remaining mean, NULL for a single visitor.
+    """
+    visitors = values.groupBy(*PAGE_KEY, "user_id").agg(F.sum("cpm_visit").alias("value"), F.count("*").alias("visits"))
+    pages = visitors.groupBy(*PAGE_KEY).agg(
+        F.sum("value").alias("_value"), F.sum("visits").alias("n"), F.count("*").alias("visitors"))
+    # the guard keeps a page's only visitor from dividing by zero
+    rest = F.when(F.col("visitors") > 1, (F.col("_value") - F.col("value")) / F.nullif(F.col("n") - F.col("visits"), F.lit(0)))
+    moved = visitors.join(pages, PAGE_KEY).groupBy(*PAGE_KEY).agg(
+        F.first("_value").alias("_value"), F.first("n").alias("n"), F.first("visitors").alias("visitors"),
+        F.min(rest).alias("cpm_low"), F.max(rest).alias("cpm_high"))
+    return moved.select(*PAGE_KEY, (F.col("_value") / F.col("n")).alias("cpm"), "n", "visitors", "cpm_low", "cpm_high")
 
 
 def visit_page_value(scored: DataFrame, value_col: str = "pre_cpm", out_col: str = "cpm_visit",

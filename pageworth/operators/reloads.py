@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.operators.skew import point_bucket, with_bucket_size
+from pageworth.operators.skew import point_bucket, with_bucket_size, with_previous
 
 VIEW_COLUMNS = ["user_id", "access_time", "request", "page_type", "page_id"]
 
@@ -26,28 +26,11 @@ def drop_reloads(views: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_40
 
     Plan: instead of one window over each user (a crawler would end up in a
     single task), the user's time line is cut into buckets (see
-    ``operators.skew``).  ``lag`` runs inside each (user, bucket); the first
-    view of a bucket is then compared with the last view of the user's
-    previous bucket, taken from a per-bucket summary that is far smaller than
-    the views.
+    ``operators.skew``), and the views are shuffled once, by user and bucket.
     """
     v = (with_bucket_size(views.select(*VIEW_COLUMNS), heavy, coarse_seconds)
-         .withColumn("_b", point_bucket(F.col("access_time"))))
-    page = F.struct(F.col("page_type").alias("page_type"), F.col("page_id").alias("page_id"))
-
-    in_bucket = Window.partitionBy("user_id", "_b").orderBy(*view_order())
-    scanned = (v.withColumn("_prev", F.lag(page).over(in_bucket))
-               .withColumn("_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
-
-    # The bucket summaries come from the same windowed rows, so both branches
-    # sit on the same shuffle of the views, which adaptive execution reuses.
-    by_bucket = Window.partitionBy("user_id").orderBy("_b")
-    boundary = (scanned.where(F.col("_last"))
-                .select("user_id", "_b", F.lag(page).over(by_bucket).alias("_bprev")))
-
-    prev = F.coalesce(F.col("_prev"), F.col("_bprev"))
-    same_page = (prev.getField("page_type").eqNullSafe(F.col("page_type"))
-                 & prev.getField("page_id").eqNullSafe(F.col("page_id")))
-    return (scanned.join(boundary, ["user_id", "_b"], "inner")
-            .where(prev.isNull() | ~same_page)
+         .select(*VIEW_COLUMNS, point_bucket(F.col("access_time")).alias("_b")))
+    page = F.struct("page_type", "page_id")
+    return (with_previous(v, "user_id", "_b", view_order(), page, "_prev")
+            .where(F.col("_prev").isNull() | (F.col("_prev") != page))
             .select(*VIEW_COLUMNS))

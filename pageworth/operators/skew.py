@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_SIZE = "_bucket_seconds"
@@ -67,3 +67,21 @@ def interval_buckets(lo: Column, hi_exclusive: Column) -> Column:
     first = F.floor(lo / F.col(BUCKET_SIZE)).cast("long")
     last = F.floor((hi_exclusive - 1) / F.col(BUCKET_SIZE)).cast("long")
     return F.when(hi_exclusive > lo, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def with_previous(rows: DataFrame, key: str, bucket: str, order: list[Column], value: Column, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row before in the ``order`` of the row's ``key``, NULL for the first.
+
+    ``value`` is never NULL itself, and ``bucket`` rises with ``order``.  ``lag``
+    runs inside each (key, bucket); a bucket's first row takes the last value
+    of the bucket before from a summary with one row per bucket.  Where
+    ``order`` names all columns of ``rows``, summary and rows share one shuffle.
+    """
+    in_bucket = Window.partitionBy(key, bucket).orderBy(*order)
+    near = (rows.repartition(key, bucket)
+            .withColumn("_near", F.lag(value).over(in_bucket))
+            .withColumn("_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
+    far = near.where("_last").select(
+        key, bucket, F.lag(value).over(Window.partitionBy(key).orderBy(bucket)).alias("_far"))
+    return (near.join(far, [key, bucket], "inner")
+            .withColumn(name, F.coalesce("_near", "_far")).drop("_near", "_last", "_far"))

@@ -6,6 +6,7 @@ leaves exactly one complete copy.  Run them from the command line::
 
     python -m pageworth.plans.jobs report  --tables DIR --out PATH [--min-visits N] [--format parquet|tsv|csv]
                                            [--start DAY --end DAY [--visits-end DAY]]
+    python -m pageworth.plans.jobs reliable --tables DIR --out PATH [--min-visits N]   # report, then its precise pages (CSV)
     python -m pageworth.plans.jobs samples --tables DIR --out PATH    # bootstrap of exported sample lines (TSV)
     python -m pageworth.plans.jobs sizes   --tables DIR --out PATH    # keyed list sizes (TSV)
     python -m pageworth.plans.jobs screen  --tables DIR --out PATH    # precision screen (CSV with header)
@@ -21,6 +22,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pageworth.config import DEFAULT, PageValueConfig
+from pageworth.operators.precision import precision_pvalues, reliable_pages
 from pageworth.plans import queries
 from pageworth.plans.pipeline import PageValuePipeline
 from pageworth.session import checkpoint_root, scratch_folder
@@ -59,6 +61,18 @@ def run_precision_screen(spark: SparkSession, tables: str, out: str, mean_col: s
     write_delimited(queries.precision_screen(spark, tables, mean_col, level, stats_csv), out, ",", header=True)
 
 
+def run_reliable_page_report(spark: SparkSession, tables: str, out: str, min_visits: int = 1000,
+                             level: float = 0.05) -> None:
+    """The whole analysis: write the page-value report to ``out``/report, screen that file, write ``out``/reliable.
+
+    Both are comma-separated text with a header; the second holds the pages
+    whose mean is precise enough, with their intervals and p-values.
+    """
+    run_page_value_report(spark, tables, f"{out}/report", "csv", min_visits)
+    report = read_delimited(spark, f"{out}/report", REPORT_SCHEMA, ",", header=True)
+    write_delimited(reliable_pages(precision_pvalues(report, mean_col="cpm"), level), f"{out}/reliable", ",", header=True)
+
+
 def run_quarantine(spark: SparkSession, tables: str, out: str) -> None:
     """Write the rejected access rows and click rows to two quarantine tables under ``out``."""
     write_table(queries.access_quarantine(spark, tables), f"{out.rstrip('/')}/access", partition_by=["day"])
@@ -105,6 +119,13 @@ def precision_screen_export(spark: SparkSession, tables: str) -> DataFrame:
     return read_delimited(spark, out, schema, ",", header=True)
 
 
+def reliable_page_report_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Report pages whose mean is precise enough, with their intervals; passed through text files, read back."""
+    out = scratch_folder(spark, "reliable-page-report")
+    run_reliable_page_report(spark, tables, out)
+    return read_delimited(spark, f"{out}/reliable", REPORT_SCHEMA + ", pvalue double", ",", header=True)
+
+
 def access_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
     """Access rows the job rejects, with the first reason; written to a quarantine table by day, read back."""
     out = scratch_folder(spark, "access-quarantine")
@@ -123,7 +144,7 @@ def click_quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pageworth")
-    parser.add_argument("job", choices=["report", "samples", "sizes", "screen", "quarantine"])
+    parser.add_argument("job", choices=["report", "reliable", "samples", "sizes", "screen", "quarantine"])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for each log")
     parser.add_argument("--out", required=True)
     parser.add_argument("--format", default="parquet", choices=["parquet", "tsv", "csv"])
@@ -139,6 +160,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "report":
         config = DEFAULT.with_window(args.start, args.end, args.visits_end)
         run_page_value_report(spark, args.tables, args.out, args.format, args.min_visits, args.seed, config)
+    elif args.job == "reliable":
+        run_reliable_page_report(spark, args.tables, args.out, args.min_visits)
     elif args.job == "samples":
         run_bootstrap_sample_file(spark, args.tables, args.out)
     elif args.job == "sizes":

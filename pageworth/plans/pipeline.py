@@ -21,7 +21,7 @@ from pageworth.operators import cleaning
 from pageworth.operators.bootstrap import bootstrap_replicate_means, percentile_interval
 from pageworth.operators.reloads import drop_reloads
 from pageworth.operators.skew import heavy_users, with_span
-from pageworth.session import checkpoint_root
+from pageworth.session import checkpoint_root, stored
 from pageworth.sources.logs import scan_log
 
 PAGE_KEY = attr.PAGE_KEY
@@ -152,18 +152,18 @@ class PageValuePipeline:
         return self.timeline_with(self.config.lead_seconds)
 
     @cached_property
-    def checkpointed_timeline(self) -> DataFrame:
-        """The timeline written once to the checkpoint folder, for queries that read it twice."""
-        checkpoint_root(self.spark)
-        return self.timeline.checkpoint(eager=True)
+    def stored_timeline(self) -> DataFrame:
+        """The timeline, worked out once for plans that read it twice."""
+        return stored(self.timeline, "timeline")
 
     # --- attribution -------------------------------------------------------------------
     def score(self, timeline: DataFrame, sums=None) -> DataFrame:
+        """Downstream revenue of a stored timeline."""
         return attr.downstream_revenue(timeline, self.heavy, self.config.coarse_bucket_seconds, sums)
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self.score(self.timeline)
+        return self.score(self.stored_timeline)
 
     @cached_property
     def values(self) -> DataFrame:
@@ -194,6 +194,10 @@ class PageValuePipeline:
     @cached_property
     def replicate_means(self) -> DataFrame:
         """Replicate means of every supported page's visit values."""
+        return self.resample()
+
+    def resample(self, sample_size: int | None = None) -> DataFrame:
+        """Replicate means with as many draws as a page has visits, or exactly ``sample_size``."""
         c = self.config
         values = self.checkpointed_values
         supported = attr.supported_pages(attr.page_value_stats(values), c.min_visits)
@@ -202,7 +206,7 @@ class PageValuePipeline:
         return bootstrap_replicate_means(
             values, PAGE_KEY, value_col="cpm_visit", size_col="n", unit_col="visit_id",
             seed_col="_seedkey", replicates=c.replicates, max_draws=c.max_draws, seed=c.seed,
-            block_rows=c.bootstrap_block_rows)
+            block_rows=c.bootstrap_block_rows, sample_size=sample_size)
 
     @cached_property
     def report(self) -> DataFrame:

@@ -20,10 +20,11 @@ from pageworth.functions.urls import request_path
 from pageworth.operators import attach as att
 from pageworth.operators import attribution as attr
 from pageworth.operators import quality, sketches
-from pageworth.operators.bootstrap import bootstrap_sample_table
+from pageworth.operators.bootstrap import bootstrap_sample_table, percentile_interval
 from pageworth.operators.precision import precision_pvalues as add_pvalues
 from pageworth.operators.precision import reliable_pages as keep_reliable
 from pageworth.plans.pipeline import PageValuePipeline, table_path
+from pageworth.session import stored
 from pageworth.sources.logs import read_page_stats, read_table
 from pageworth.sources.text import parse_list_lines, parse_sample_lines, read_lines, sample_sizes
 
@@ -147,7 +148,7 @@ def _with_page_views(timeline: DataFrame) -> DataFrame:
 
 def visits_with_page_views(spark: SparkSession, root: str) -> DataFrame:
     """All timeline events of the visits that contain a page view."""
-    return _with_page_views(_pipe(spark, root).checkpointed_timeline)
+    return _with_page_views(_pipe(spark, root).stored_timeline)
 
 
 def downstream_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +167,7 @@ def page_audit(spark: SparkSession, root: str, day: str = AUDIT_DAY, page_id: st
     p = PageValuePipeline(spark, root, DEFAULT.single_day(day), page_id=page_id)
     if page_id is None:  # no classified view that day: nothing to audit
         return p.timeline.select(*TIMELINE).limit(0)
-    return att.order_timeline(_with_page_views(p.checkpointed_timeline))
+    return att.order_timeline(_with_page_views(p.stored_timeline))
 
 
 # --- attribution -----------------------------------------------------------------------
@@ -250,7 +251,7 @@ def page_value_by_click_kind(spark: SparkSession, root: str) -> DataFrame:
     """Each page's value split into the CPA part and the CPC part."""
     p = _pipe(spark, root)
     price, event = F.col("price"), F.col("event")
-    scored = p.score(p.timeline, {
+    scored = p.score(p.stored_timeline, {
         "pre_cpa": F.when(event == att.CPA_CLICK, price).otherwise(F.lit(0.0)),
         "pre_cpc": F.when(event == att.CPC_CLICK, price).otherwise(F.lit(0.0)),
     })
@@ -268,7 +269,7 @@ def lead_sensitivity(spark: SparkSession, root: str, leads: tuple[int, ...] = (0
     the largest lead and each view is then counted for every lead that admits it.
     """
     p = _pipe(spark, root)
-    scored = p.score(p.timeline_with(max(leads)))
+    scored = p.score(stored(p.timeline_with(max(leads)), "timeline"))
     admitted = F.filter(F.array(*[F.lit(int(x)) for x in leads]),
                         lambda lead: F.col("event_time") >= F.col("visit_start_time") - lead)
     values = (scored.where(F.col("event") == att.ACCESS)
@@ -514,7 +515,7 @@ def attributed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     clicks = _priced_clicks(p).select(
         "kind", "day", "user_id", F.col("click_time").alias("event_time"), "price", F.lit(0).alias("lead"))
     coarse = p.config.coarse_bucket_seconds
-    viewed_visits = p.visits.join(_viewed_ids(p.checkpointed_timeline), "visit_id", "left_semi")
+    viewed_visits = p.visits.join(_viewed_ids(p.stored_timeline), "visit_id", "left_semi")
     outside_any = quality.daily_click_revenue(att.events_outside_visits(p.visits, clicks, p.heavy, 0, coarse))
     outside_viewed = quality.daily_click_revenue(att.events_outside_visits(viewed_visits, clicks, p.heavy, 0, coarse))
     total = quality.daily_click_revenue(clicks)
@@ -587,3 +588,40 @@ def visit_duration_profile(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.coalesce(F.col("cpa_clicks"), F.lit(0))).cast("bigint").alias("cpa_clicks"),
         F.sum(F.coalesce(F.col("cpc_clicks"), F.lit(0))).cast("bigint").alias("cpc_clicks"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def page_transition_values(spark: SparkSession, root: str) -> DataFrame:
+    """Value of the steps from page to page within visits, to see which navigation paths earn."""
+    p = _pipe(spark, root)
+    return attr.page_transitions(p.scored, p.heavy, p.config.coarse_bucket_seconds)
+
+
+def page_value_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Page values split by how the visitor arrived; visits of unknown source form the group NULL."""
+    sources = read_table(spark, table_path(root, "visit_sources"), "visit_sources")
+    values = _pipe(spark, root).values.join(sources, "visit_id", "left")
+    return attr.page_value_stats(values, extra_keys=("source",))
+
+
+def divided_page_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per page with every click shared among the views before it, so that pages add up to the clicks."""
+    p = _pipe(spark, root)
+    return attr.divided_revenue(p.stored_timeline, p.heavy, p.config.coarse_bucket_seconds)
+
+
+def single_visitor_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each page's value hangs on any one visitor, to spot pages carried by a crawler or a single shopper."""
+    values = attr.visit_page_value(_pipe(spark, root).scored, extra_keys=("user_id",))
+    return attr.single_visitor_influence(values)
+
+
+def interval_by_sample_size(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1_000, 10_000, 100_000),
+                            min_visits: int = DEFAULT.min_visits, seed: int = DEFAULT.seed) -> DataFrame:
+    """Bootstrap intervals of supported pages at chosen sample sizes, to see how many visits a page needs."""
+    p = _pipe(spark, root, min_visits=min_visits, seed=seed)
+    pages = attr.supported_pages(attr.page_value_stats(p.checkpointed_values), min_visits).select(*PAGE_KEY, "n")
+    intervals = reduce(DataFrame.unionByName, [
+        percentile_interval(p.resample(size), PAGE_KEY, p.config.alpha).withColumn("sample_size", F.lit(size).cast("long"))
+        for size in sizes])
+    return pages.join(intervals, PAGE_KEY).select(
+        *PAGE_KEY, "sample_size", "n", "bootstrap_mean", "left_border", "right_border")

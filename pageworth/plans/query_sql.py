@@ -316,4 +316,31 @@ QUERY_SQL: dict[str, str] = {
             FROM timeline GROUP BY visit_id) t ON v.visit_id = t.visit_id)
         WHERE band IS NOT NULL
         GROUP BY band, band_start"""),
+    "page_transition_values": _with("""
+        SELECT from_type, from_id, to_type, to_id, CAST(sum(steps) AS BIGINT) AS steps, count(*) AS n, avg(value) AS cpm
+        FROM (SELECT visit_id, from_type, from_id, page_type AS to_type, page_id AS to_id, count(*) AS steps, avg(pre_cpm) AS value
+              FROM (SELECT *, lag(page_type) OVER w AS from_type, lag(page_id) OVER w AS from_id FROM scored WHERE event = 'access'
+                    WINDOW w AS (PARTITION BY visit_id ORDER BY event_time, page_type, page_id, request))
+              WHERE from_type IS NOT NULL GROUP BY ALL)
+        GROUP BY from_type, from_id, to_type, to_id"""),
+    "page_value_by_source": _with("""
+        SELECT source, page_type, page_id, avg(cpm_visit) AS cpm, count(*) AS n, stddev_samp(cpm_visit) AS sd
+        FROM vpv LEFT JOIN visit_sources USING (visit_id) GROUP BY source, page_type, page_id"""),
+    "divided_page_revenue": _with(""", views AS (SELECT *, row_number() OVER () AS view FROM timeline WHERE event = 'access'),
+        clicks AS (SELECT *, row_number() OVER () AS click FROM timeline WHERE event <> 'access'),
+        pairs AS (SELECT view, coalesce(c.price, 0) / count(*) OVER (PARTITION BY click) AS share
+                  FROM clicks c JOIN views v ON c.visit_id = v.visit_id AND v.event_time <= c.event_time)
+        SELECT page_type, page_id, count(*) AS views, count(DISTINCT visit_id) AS visits, coalesce(sum(share), 0.0) AS revenue
+        FROM views LEFT JOIN (SELECT view, sum(share) AS share FROM pairs GROUP BY view) USING (view)
+        GROUP BY page_type, page_id"""),
+    "single_visitor_influence": _with(""", by_user AS (
+          SELECT page_type, page_id, user_id, sum(cpm_visit) AS value, count(*) AS visits
+          FROM vpv JOIN visits_clean USING (visit_id) GROUP BY page_type, page_id, user_id),
+        rest AS (
+          SELECT a.page_type, a.page_id, a.user_id, sum(b.value) / sum(b.visits) AS cpm
+          FROM by_user a JOIN by_user b ON a.page_type = b.page_type AND a.page_id = b.page_id AND a.user_id <> b.user_id
+          GROUP BY a.page_type, a.page_id, a.user_id)
+        SELECT page_type, page_id, sum(value) / sum(visits) AS cpm, CAST(sum(visits) AS BIGINT) AS n, count(*) AS visitors,
+               min(rest.cpm) AS cpm_low, max(rest.cpm) AS cpm_high
+        FROM by_user LEFT JOIN rest USING (page_type, page_id, user_id) GROUP BY page_type, page_id"""),
 }

@@ -58,6 +58,11 @@ PAGE_STATS = T.StructType([
     T.StructField("sd", T.DoubleType()),
 ])
 
+VISIT_SOURCES = T.StructType([
+    T.StructField("visit_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+])
+
 LOG_SCHEMAS = {
     "access_log": ACCESS_LOG,
     "cpa_clicks": CPA_CLICKS,
@@ -66,4 +71,5 @@ LOG_SCHEMAS = {
     "stat_lines": TEXT_LINES,
     "list_lines": TEXT_LINES,
     "page_stats": PAGE_STATS,
+    "visit_sources": VISIT_SOURCES,
 }

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("access_log", "cpa_clicks", "cpc_clicks", "visits", "stat_lines", "list_lines", "page_stats")
+TABLES = ("access_log", "cpa_clicks", "cpc_clicks", "visits", "stat_lines", "list_lines", "page_stats", "visit_sources")
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
