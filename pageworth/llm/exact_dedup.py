@@ -22,6 +22,8 @@ from pageworth.llm.common import stored, whole_text, without_rows
 
 #: Fingerprints in a merged block: 12 bytes each, so a block takes less than a megabyte.
 BLOCK_FINGERPRINTS = 50_000
+#: Larger groups of equal texts are cut into parts of about this many rows, each with a copy of the group's result.
+PART_ROWS = 500
 
 
 def filter_blocks(fingerprints: np.ndarray, quotient_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -47,7 +49,7 @@ def merge_block(remainders: list[np.ndarray], counts: list[np.ndarray]) -> tuple
 
 
 def repeated_fingerprints(rows: DataFrame, fingerprint: str = "fingerprint") -> DataFrame:
-    """The fingerprints that occur on more than one row."""
+    """The fingerprints that occur on more than one row, with the number of these rows."""
     bits = max(0, math.ceil(math.log2(max(1, rows.count() / BLOCK_FINGERPRINTS))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,10 +63,11 @@ def repeated_fingerprints(rows: DataFrame, fingerprint: str = "fingerprint") ->
         remainders, counts = merge_block([np.frombuffer(b, np.uint64) for b in blocks["remainders"]],
                                          [np.frombuffer(b, np.uint32) for b in blocks["counts"]])
         quotient = np.uint64(blocks["quotient"].iloc[0]) << np.uint64(64 - bits) if bits else np.uint64(0)
-        return pd.DataFrame({fingerprint: (remainders[counts > 1] | quotient).view(np.int64)})
+        more = counts > 1
+        return pd.DataFrame({fingerprint: (remainders[more] | quotient).view(np.int64), "rows": counts[more].astype(np.int64)})
 
     filters = rows.select(fingerprint).mapInArrow(build, "quotient long, remainders binary, counts binary")
-    return filters.groupBy("quotient").applyInPandas(merge, f"{fingerprint} long")
+    return filters.groupBy("quotient").applyInPandas(merge, f"{fingerprint} long, rows long")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -80,9 +83,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     repeated = stored(repeated_fingerprints(rows), "fingerprints")
     single = (rows.join(repeated, "fingerprint", "left_anti")
               .select("doc_id", "_text", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")))
-    candidates = rows.join(repeated, "fingerprint", "left_semi").select("doc_id", "_text")
-    groups = candidates.groupBy("_text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return (single.unionByName(candidates.join(groups, "_text").select(*single.columns))
+    parts = F.ceil(F.col("rows") / PART_ROWS)
+    candidates = (rows.join(repeated, "fingerprint")
+                  .select("doc_id", "_text", parts.alias("_parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("_part")))
+    groups = (candidates.groupBy("_text", "_parts").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+              .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))))
+    return (single.unionByName(candidates.join(groups, ["_text", "_part"]).select(*single.columns))
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.sha2(F.encode("_text", "UTF-8"), 256).alias("text_sha256")))
 
