@@ -39,19 +39,22 @@ def click_rejections(cpa: DataFrame, cpc: DataFrame) -> DataFrame:
 def log_day_profile(logs: dict[str, DataFrame]) -> DataFrame:
     """Per log and day: rows, late rows (eventtime date is not the day) and repeated rows.
 
-    Rows are first grouped by their full content (partial aggregation folds
-    repeats map-side), so the per-day figures come from one shuffle of
-    distinct rows and a small one of per-day sums.
+    Rows are equal when their 128-bit fingerprints are, which cover every column
+    and tell null from a value.  So only day, fingerprint and counts are shuffled,
+    whatever the length of the rows.
     """
     parts = []
     for name, df in logs.items():
-        cols = df.columns
-        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        content = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
         event_day = F.try_to_date(F.substring(F.col("eventtime"), 1, 10), "yyyy-MM-dd")
         late = ~F.coalesce(event_day == F.col("day"), F.lit(False))
+        distinct = (df.select("day", late.cast("int").alias("_late"), F.xxhash64(F.lit(1), *content).alias("_print1"),
+                              F.xxhash64(F.lit(2), *content).alias("_print2"))
+                    .groupBy("day", "_print1", "_print2")
+                    .agg(F.count(F.lit(1)).alias("_copies"), F.sum("_late").alias("_late")))
         parts.append(distinct.groupBy("day").agg(
             F.sum("_copies").alias("rows"),
-            F.sum(F.when(late, F.col("_copies")).otherwise(0)).alias("late_rows"),
+            F.sum("_late").alias("late_rows"),
             (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"))
             .select(F.lit(name).alias("log"), "day", "rows", "late_rows", "repeated_rows"))
     return reduce(DataFrame.unionByName, parts).select(

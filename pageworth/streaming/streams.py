@@ -62,7 +62,15 @@ def click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str, sink
                          config: PageValueConfig = DEFAULT, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process the click logs that have arrived, then return the per-day table."""
     start_click_revenue_stream(spark, tables, checkpoint, sink, config, max_files_per_trigger)
-    return spark.read.parquet(sink)
+    return click_revenue(spark, sink)
+
+
+def click_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """The per-day table under ``sink`` as the last complete batch left it; empty before the first."""
+    last = RunManifest(spark, f"{sink}/runs").committed().agg(F.max("run")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "kind string, day date, clicks long, revenue double")
+    return spark.read.parquet(f"{sink}/totals/run={last}")
 
 
 def start_click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str, sink: str,
@@ -72,7 +80,8 @@ def start_click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str
 
     A plain streaming aggregation: the state holds one row per (kind, day),
     late rows land on their own day however late they arrive, and every
-    micro-batch rewrites the small result table as a whole.
+    micro-batch writes the small result table anew beside the earlier ones, so
+    readers always find a complete one.
     """
     c = config
     cpa = (read_log_stream(spark, table_path(tables, "cpa_clicks"), "cpa_clicks", max_files_per_trigger)
@@ -85,8 +94,12 @@ def start_click_revenue_stream(spark: SparkSession, tables: str, checkpoint: str
     totals = priced.groupBy("kind", "day").agg(
         F.count(F.lit(1)).alias("clicks"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
 
+    manifest = RunManifest(spark, f"{sink}/runs")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        if manifest.committed().where(F.col("run") == batch_id).isEmpty():  # else a replayed batch
+            batch.write.mode("overwrite").parquet(f"{sink}/totals/run={batch_id}")
+            manifest.commit(batch_id, "totals")
 
     return _run(totals, checkpoint, write, output_mode="complete", processing_time=processing_time)
 

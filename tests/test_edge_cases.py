@@ -1,15 +1,19 @@
 """Edge cases of the page-value jobs on small rows made up for the tests."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from fixtures import BASE, DAY, hand_case, moscow_text, write_tables
 from pageworth.functions.student_t import two_sided_t_pvalue
 from pageworth.operators.bootstrap import bootstrap_replicate_means
+from pageworth.operators.quality import log_day_profile
 from pageworth.operators.skew import BUCKET_SIZE, heavy_users, with_span
 from pageworth.plans import jobs, queries
 from pageworth.plans.incremental import PageValueState, refresh_days
 from pageworth.plans.pipeline import PageValuePipeline
+from pageworth.session import checkpoint_root
 from pageworth.sources.sinks import read_delimited, write_delimited
 from pageworth.sources.text import parse_sample_lines
 
@@ -91,3 +95,17 @@ def test_queries_read_only_their_own_tables(spark, tmp_path):
     assert queries.deduplicated_views(spark, views).count() > 0
     clicks = write_tables(spark, str(tmp_path / "clicks"), {k: rows[k] for k in ("visits", "cpa_clicks")})
     assert queries.attach_cpa_clicks(spark, clicks).count() > 0
+
+
+def test_cluster_without_a_shared_checkpoint_folder_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
+
+
+def test_day_profile_tells_null_from_values_in_other_columns(spark):
+    rows = [(DAY, moscow_text(1), a, b) for a, b in (("x", None), (None, "x"), (None, "x"), ("", None), (None, None), (None, None))]
+    log = spark.createDataFrame(rows, "day date, eventtime string, a string, b string")
+    (got,) = log_day_profile({"log": log}).collect()
+    assert (got["rows"], got["late_rows"], got["repeated_rows"]) == (6, 0, 2)

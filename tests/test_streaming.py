@@ -91,7 +91,7 @@ def test_incremental_refresh_any_order_with_reruns(spark, data_dir, tmp_path):
 
 
 def test_continuous_click_revenue_stream(spark, arrivals, tmp_path):
-    from pageworth.streaming.streams import start_click_revenue_stream
+    from pageworth.streaming.streams import click_revenue, start_click_revenue_stream
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
     _land(src, arrivals[0])
     query = start_click_revenue_stream(spark, src, f"{state}/ckpt", f"{state}/sink", processing_time="1 second")
@@ -102,4 +102,4 @@ def test_continuous_click_revenue_stream(spark, arrivals, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    _same(spark.read.parquet(f"{state}/sink"), queries.daily_click_revenue(spark, src))
+    _same(click_revenue(spark, f"{state}/sink"), queries.daily_click_revenue(spark, src))
