@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pageworth.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from pageworth.llm.common import read_table, stored, without_rows
+from pageworth.llm.common import read_table, without_rows
 from pageworth.llm.queries import fold, tokenizer_file
+from pageworth.session import stored
 
 
 def civil(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

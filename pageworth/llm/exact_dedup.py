@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import stored, whole_text, without_rows
+from pageworth.llm.common import whole_text, without_rows
+from pageworth.session import stored
 
 #: Fingerprints in a merged block: 12 bytes each, so a block takes less than a megabyte.
 BLOCK_FINGERPRINTS = 50_000

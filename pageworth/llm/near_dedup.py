@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import stored, without_rows
+from pageworth.llm.common import without_rows
 from pageworth.llm.components import complete_groups, connected_components, kept_members
+from pageworth.session import stored
 
 #: Hash functions; each has a minwise shingle, and the low byte of each makes the sketch.
 HASHES = 64

@@ -21,8 +21,9 @@ import zlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import stored, whole_text
+from pageworth.llm.common import whole_text
 from pageworth.llm.tokens import byte_level_encoder, kept_in_worker, read_tokenizer, tokenizer_version
+from pageworth.session import stored
 
 #: Pieces packed together; a group wastes about one sequence.
 GROUP_PIECES = 20_000

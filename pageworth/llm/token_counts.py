@@ -15,8 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import stored, whole_text
+from pageworth.llm.common import whole_text
 from pageworth.llm.tokens import kept_in_worker, read_tokenizer, token_counter, tokenizer_version
+from pageworth.session import stored
 
 CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
 #: Texts encoded at once.

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import stored, whole_text
+from pageworth.llm.common import whole_text
+from pageworth.session import stored
 
 #: Labelled texts that serve as examples, at most about this many, drawn evenly.
 EXAMPLES = 10_000
