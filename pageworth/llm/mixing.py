@@ -1,68 +1,73 @@
 """Mix sources to target weights with a proportionally fair schedule.
 
-Each source is cut into blocks of equal bytes.  Block ``i`` of a source with
-weight ``w`` may start at time ``i / w`` and must be over by ``(i + 1) / w``;
-of the blocks that may start, the one with the earliest deadline comes next.
-So at any point of the mixture each source is less than one block away from its
-share, as long as no source has run out.
+Each source is cut into slots of half a block.  A binary tree joins the sources,
+always the two lightest parts first, and each of its nodes deals its slots to its
+two parts by their exact weights, at most half a slot away from their shares.
+These deviations shrink on the way down, because a part weighs less than the
+whole: their sum stays below 1.7 slots for any number of sources.  So at any
+point of the mixture each source is less than one block away from its share, as
+long as no source has run out.
 """
 
 from __future__ import annotations
 
-import json
+import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.llm.common import whole_text, with_running_total
 
-#: Time slots after which the schedule repeats; weights are multiples of 1 / PERIOD.
-PERIOD = 1000
-#: Sources with a lane of their own; all smaller ones share one more lane.
-LANES = 250
+#: Weights are whole multiples of one part in so many.
+UNITS = 1 << 60
+STEPS = pa.list_(pa.struct([("own", pa.int64()), ("both", pa.int64()), ("first", pa.int32())]))
+#: The slot of a source's ``_turn``-th half block: its place among the slots of each larger part in turn.
+SLOT = """aggregate(_steps, _turn, (turn, step) ->
+    (cast(2 * turn + 1 as decimal(19, 0)) * cast(step.both as decimal(19, 0)) - step.first)
+    div (2 * cast(step.own as decimal(19, 0))))"""
 
 
-def slots_of_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots for each lane that add up to ``period``, by largest remainder, one at least."""
+def schedule_steps(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each lane its way up the tree: (own weight, weight of both parts, whether it is the first of them)."""
     total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {k: spare * w / total for k, w in weights.items()}
-    slots = {k: 1 + int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[: period - sum(slots.values())]:
-        slots[k] += 1
-    return slots
-
-
-def fair_schedule(slots: dict[str, int]) -> list[str]:
-    """The lane of each time slot of one period: earliest deadline first among released blocks."""
-    period, taken, order = sum(slots.values()), dict.fromkeys(slots, 0), []
-    for now in range(period):
-        released = [k for k, w in slots.items() if taken[k] < w and taken[k] * period // w <= now]
-        lane = min(released, key=lambda k: (-(-(taken[k] + 1) * period // slots[k]), k))
-        taken[lane] += 1
-        order.append(lane)
-    return order
-
-
-def source_weights(rows: DataFrame, lanes: int = LANES, flatten: float = 0.5) -> dict[str, float]:
+    parts = [(max(1, int(w / total * UNITS)) if total else 1, i) for i, w in enumerate(weights.values())]
+    heapq.heapify(parts)
+    above: dict[int, tuple[int, tuple[int, int, int]]] = {}
+    node = len(parts)
+    while len(parts) > 1:
+        (a, first), (b, second) = heapq.heappop(parts), heapq.heappop(parts)
+        above[first], above[second] = (node, (a, a + b, 1)), (node, (b, a + b, 0))
+        heapq.heappush(parts, (a + b, node))
+        node += 1
+    steps = {}
+    for at, lane in enumerate(weights):
+        steps[lane] = []
+        while at in above:
+            at, step = above[at]
+            steps[lane].append(step)
+    return steps
+
+
+def source_weights(rows: DataFrame, flatten: float = 0.5) -> dict[str, float]:
     """Weights by size, flattened by a power so that large sources leave room for small ones."""
-    sizes = rows.groupBy("_lane").agg(F.sum("_size").alias("bytes")).orderBy(F.desc("bytes"), "_lane").limit(lanes)
-    return {r["_lane"]: float(r["bytes"]) ** flatten for r in sizes.collect()}
+    sizes = rows.groupBy("_lane").agg(F.sum("_size").alias("bytes")).orderBy("_lane")
+    return {r["_lane"]: float(r["bytes"]) ** flatten for r in sizes.collect()}  # one row for each source
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source",
                 size: Column | None = None, block_size: int = 65_536, key: str = "doc_id") -> DataFrame:
     """Place every document in the mixture; none is dropped or repeated.
 
-    ``weights`` maps sources to target weights (any positive numbers, at most
-    LANES of them); by default they follow the sources' sizes to the power 0.5.
-    Sources without a weight share one lane as light as the lightest source.
+    ``weights`` maps sources to target weights (any positive numbers); sources
+    that it leaves out share one lane as light as the lightest source.  By default
+    every source has a weight of its own, its size to the power 0.5.
     Null is a source of its own.  ``size`` is what the weights measure, by
     default UTF-8 bytes plus one.  Within a source, documents follow each other by
     a hash of ``key``.  When a source has run out, the others go on
     in their proportions.  Returns the columns of ``docs`` as struct ``document``
-    with ``source``, ``size``, ``slot`` (the block's place in the mixture) and
-    ``place`` (where the document starts in its source, which orders a block).
+    with ``source``, ``size``, ``slot`` (the half block's place in the mixture) and
+    ``place`` (where the document starts in its source, which orders a slot).
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null"))
     size = F.octet_length(whole_text()) + 1 if size is None else size
@@ -73,25 +78,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         lanes = source_weights(rows)
     else:
         lanes = {"null" if k is None else f"={k}": w for k, w in weights.items()}
-        if len(lanes) > LANES or min(lanes.values(), default=1) <= 0:
-            raise ValueError(f"weights must be positive and at most {LANES}")
-    slots = slots_of_weights(lanes | {"rest": min(lanes.values(), default=1.0)})
-    turns: dict[str, int] = {}
-    schedule = []
-    for slot, lane in enumerate(fair_schedule(slots)):
-        schedule.append({"_lane": lane, "_turn": turns.get(lane, 0), "_slot": slot})
-        turns[lane] = turns.get(lane, 0) + 1
-    timetable = docs.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(schedule)), "array<struct<_lane string, _turn long, _slot long>>")))
-    own = F.when(F.col("_lane").isin(list(lanes)), F.col("_lane")).otherwise("rest")
-    counts = F.from_json(F.lit(json.dumps(slots)), "map<string, long>")
-    placed = (with_running_total(rows.withColumn("_lane", own), "_lane", ["_order"], "_size", "place")
-              .withColumn("_block", F.expr(f"place div {block_size}"))
-              .withColumn("_turns", counts[F.col("_lane")]))
-    return (placed.withColumn("_turn", F.col("_block") % F.col("_turns"))
-            .join(F.broadcast(timetable), ["_lane", "_turn"])  # PERIOD rows
-            .select("document", "source", F.col("_size").alias("size"),
-                    (F.expr("_block div _turns") * PERIOD + F.col("_slot")).alias("slot"), "place"))
+        if min(lanes.values(), default=1) <= 0:
+            raise ValueError("weights must be positive")
+        rows = rows.withColumn("_lane", F.when(F.col("_lane").isin(list(lanes)), F.col("_lane")).otherwise("rest"))
+        if not rows.where("_lane = 'rest'").isEmpty():
+            lanes["rest"] = min(lanes.values(), default=1.0)
+    steps = schedule_steps(lanes)
+    tree = docs.sparkSession.createDataFrame(pa.table({
+        "_lane": pa.array(list(steps), pa.string()),
+        "_steps": pa.array([[dict(zip(("own", "both", "first"), s)) for s in way] for way in steps.values()], STEPS)}))
+    return (with_running_total(rows, "_lane", ["_order"], "_size", "place")
+            .withColumn("_turn", F.expr(f"place div {max(1, block_size // 2)}"))
+            .join(tree, "_lane")
+            .select("document", "source", F.col("_size").alias("size"), F.expr(SLOT).alias("slot"), "place"))
 
 
 def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:

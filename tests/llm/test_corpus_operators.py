@@ -134,13 +134,27 @@ def test_shards_split_a_hot_text(spark):
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 0.02 * sum(sizes) / 8
 
 
-def test_schedule_stays_within_one_block():
-    slots = mixing.slots_of_weights({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.01}, 200)
-    taken = Counter()
-    for now, lane in enumerate(mixing.fair_schedule(slots), 1):
-        taken[lane] += 1
-        assert all(abs(taken[k] - now * w / 200) < 1 for k, w in slots.items())
-    assert taken == slots
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.01}, {"a": 0.99, "b": 0.01},
+    {"large": 249.0} | {f"s{i}": 1.0 for i in range(249)}, {f"s{i}": 1.0 for i in range(1000)},
+    {f"s{i}": 1.62 ** i for i in range(20)}])
+def test_mixture_stays_within_one_block_of_exact_weights(spark, weights):
+    total, length = sum(weights.values()), 3000
+    rows = spark.createDataFrame([(k, int(length * w / total) + 3) for k, w in weights.items()], "source string, n int")
+    rows = rows.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("doc_id"))
+    # a document fills half a block
+    mixed = mixing.mix_sources(rows, weights, size=F.lit(50), block_size=100).select("slot", "source").collect()
+    order = [r["source"] for r in sorted(mixed) if r["slot"] < length]
+    assert len({r["slot"] for r in mixed}) == len(mixed) and len(order) == length
+    share = np.array([w / total for w in weights.values()])
+    taken = np.cumsum(np.array(order)[:, None] == np.array(list(weights)), axis=0)
+    assert np.abs(taken - np.arange(1, length + 1)[:, None] * share).max() < 2
+
+
+def test_every_source_has_its_own_weight(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).cast("string").alias("source"))
+    mixed = mixing.mix_sources(rows, size=F.lit(50), block_size=100).orderBy("slot").limit(1000)
+    assert mixed.select("source").distinct().count() == 1000
 
 
 def test_mixture_holds_every_document_once(docs, texts, empty):
