@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageworth.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from pageworth.llm.common import read_table, without_rows
@@ -27,13 +28,13 @@ def distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, in the order of a mixture that favours small sources."""
-    return mixing.mixed_documents(docs)
+    """All documents with their ``position`` in a mixture that favours small sources."""
+    return mixing.mixed_documents(docs).withColumn("position", F.monotonically_increasing_id())
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents' pieces and their places in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """The documents' pieces and their places in training sequences, which follow the mixture."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), order="position")
 
 
 STAGES = [

@@ -1,8 +1,9 @@
 """Pack documents into training sequences of a fixed length, by best fit and local search.
 
 Documents are encoded, closed with an end token and, where longer than a
-sequence, cut.  Pieces shorter than a sequence are dealt at random into groups
-that are packed independently: best fit in order of falling length, then a local
+sequence, cut.  Pieces are dealt into groups that are packed independently, at
+random or, where the documents have an order to keep, by consecutive stretches of
+it.  A group is packed by best fit in order of falling length, then a local
 search between the sequences that are not full.  It moves a piece, exchanges one
 for one or two for one, always making the fuller sequence fuller, until the
 emptier one is empty or nothing fits.
@@ -30,6 +31,7 @@ GROUP_PIECES = 20_000
 #: The local search ends after this many sequences in a row that it could not empty.
 PATIENCE = 10
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PLACES = "sequence_id long, offset long"
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -111,8 +113,8 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
     return [b for b in bins if b]
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """One row for each piece of each document: doc_id, piece, start, length, ids_crc32."""
+def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, order: str | None = None) -> DataFrame:
+    """One row for each piece of each document: doc_id, piece, start, length, ids_crc32, and the document's place in ``order``."""
     definition = read_tokenizer(tokenizer)
     version = tokenizer_version(definition)
     sent = docs.sparkSession.sparkContext.broadcast(definition)  # a tokenizer file, a few megabytes
@@ -121,44 +123,82 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
         encoding = kept_in_worker(f"ids_{version}", lambda: byte_level_encoder(sent.value))
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
                 start = 0
                 for piece, length in enumerate(cut_lengths(len(ids), capacity)):
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[start:start + length].tobytes())))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[start:start + length].tobytes()), place))
                     start += length
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(encode, PIECES)
-
-
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 4))],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "_place"])
+
+    place = F.lit(None) if order is None else F.col(order)
+    return (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), place.cast("long").alias("_place"))
+            .mapInArrow(encode, f"{PIECES}, _place long"))
+
+
+def consecutive_groups(pieces: DataFrame) -> DataFrame:
+    """Add ``_group`` and ``_row``: stretches of GROUP_PIECES pieces in the order of ``_place``, and the row in all of them."""
+    # the id of a sorted row is its partition, shifted by 33 bits, and its number there
+    rows = stored(pieces.orderBy("_place", "doc_id", "piece").withColumn("_row", F.monotonically_increasing_id()), "ordered-pieces")
+    part = F.shiftright("_row", 33)
+    starts, total = [], 0
+    for r in rows.groupBy(part.alias("part")).count().orderBy("part").collect():  # one row for each partition
+        starts.append((r["part"], total))
+        total += r["count"]
+    starts = rows.sparkSession.createDataFrame(starts, "_part long, _start long")
+    return (rows.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn("_row", F.col("_start") + F.col("_row").bitwiseAND((1 << 33) - 1))
+            .withColumn("_group", F.expr(f"_row div {GROUP_PIECES}")).drop("_part", "_start"))
+
+
+def pack_group(rows: pd.DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each piece's sequence within the group, and its offset there."""
+    lengths = rows["length"].tolist()
+    sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    for number, members in enumerate(empty_bins(best_fit(lengths, capacity), lengths, capacity)):
+        at = 0
+        for i in members:
+            sequence[i], offset[i] = number, at
+            at += lengths[i]
+    return sequence, offset
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
+                   order: str | None = None) -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  ``tokenizer`` is
     the path of a byte-level BPE tokenizer file.  A null text is empty and takes
     one token, the end token.  Only documents longer than a sequence are cut.
-    Repeated rows are packed as often as they occur.  Returns doc_id, piece,
+    Repeated rows are packed as often as they occur.  ``order`` names a column of
+    whole numbers that the sequences follow: documents far apart in it never share
+    a sequence, and sequence ids rise with it.  Returns doc_id, piece,
     start, length, ids_crc32, sequence_id, offset.
     """
-    pieces = stored(document_pieces(docs, tokenizer, capacity, end_id), "pieces")
+    pieces = stored(document_pieces(docs, tokenizer, capacity, end_id, order), "pieces")
+    if order is not None:
+        most = GROUP_PIECES
+
+        def pack_stretch(rows: pd.DataFrame) -> pd.DataFrame:
+            sequence, offset = pack_group(rows, capacity)
+            middle = rows["_row"].groupby(sequence).mean()  # sequences follow each other by the middle of their pieces
+            rank = middle.rank(method="first").astype("int64") - 1
+            return rows.drop(columns=["_place", "_row", "_group"]).assign(
+                sequence_id=rows["_group"] * most + rank.loc[sequence].to_numpy(), offset=offset)
+
+        return consecutive_groups(pieces).groupBy("_group").applyInPandas(pack_stretch, f"{PIECES}, {PLACES}")
+    pieces = pieces.drop("_place")
     partial = pieces.where(F.col("length") < capacity)
     groups = max(1, math.ceil(partial.count() / GROUP_PIECES))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = rows["length"].tolist()
-        sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for number, members in enumerate(empty_bins(best_fit(lengths, capacity), lengths, capacity)):
-            at = 0
-            for i in members:
-                sequence[i], offset[i] = number, at
-                at += lengths[i]
+        sequence, offset = pack_group(rows, capacity)
         return rows.drop(columns="_group").assign(sequence_id=sequence * groups + rows["_group"], offset=offset)
 
     packed = (partial.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-              .groupBy("_group").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long"))
+              .groupBy("_group").applyInPandas(pack, f"{PIECES}, {PLACES}"))
     # full pieces are sequences of their own, numbered below zero
     full = (pieces.where(F.col("length") == capacity)
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id())

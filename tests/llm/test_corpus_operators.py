@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pageworth.llm import (
     embedding_dedup,
     exact_dedup,
@@ -199,6 +200,24 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_sequences_follow_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    rows = [(i, words(i, 40 + i % 90), "small" if i % 10 == 0 else "large") for i in range(600)] + [(600, words(2, 5000), "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    mixed = corpus_pipeline.mixture(spark, docs, "").localCheckpoint()
+    place = {r["doc_id"]: n for n, r in enumerate(sorted(mixed.collect(), key=lambda r: r["position"]))}
+    assert [r["doc_id"] for r in mixing.mixed_documents(docs).collect()] == sorted(place, key=place.get)
+    packed = corpus_pipeline.sequences(spark, mixed.repartition(7), "").collect()
+    order = sorted(packed, key=lambda r: (place[r["doc_id"]], r["piece"]))
+    assert {r["doc_id"] for r in packed} == set(place)
+    stretches = [{r["sequence_id"] for r in order[at:at + 50]} for at in range(0, len(order), 50)]
+    assert all(max(a) < min(b) for a, b in zip(stretches, stretches[1:]))
+    filled = Counter()
+    for r in packed:
+        filled[r["sequence_id"]] += r["length"]
+    assert max(filled.values()) <= 1024
+
+
 def test_local_search_empties_a_sequence():
     lengths = [6, 6, 4, 4, 5, 5]
     assert len(packing.empty_bins([[0], [1], [2, 4], [3, 5]], lengths, 10)) == 3
