@@ -1,19 +1,17 @@
-"""Near-duplicate embeddings by range search on a robust-pruned flat graph.
+"""Near-duplicate embeddings by full comparison within overlapping shards.
 
 Vectors are spread over overlapping shards around centroids: each joins its best
-centroid and all that are nearly as good.  Every shard builds a graph whose
-neighbour lists are pruned so that they point in different directions; the lists
-that a vector got in several shards are united.  Then each vector searches the
-shard of its best centroid: greedily from the medoid, from its own neighbours,
-and on from every vector found within range.  An audit compares a sample with
-brute force and widens the overlap where too few links were found.
-
-Equal vectors are one node of the graph, with the number of its copies.
+centroid and all that are nearly as good.  Then each vector is compared with all
+vectors in the shard of its best centroid, so links can only be lost between
+shards.  An audit compares a sample with brute force and widens the overlap where
+too few links were found; at the widest overlap none can be lost.
+
+Equal vectors are compared once, with the number of their copies.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +26,7 @@ from pageworth.session import stored
 SHARD_VECTORS = 1000
 #: Centroids in all, sent to every task.
 CENTROIDS = 20_000
-NEIGHBOURS = 24
-PRUNE = 1.2
-BEAM = 16
+#: Vectors audited of those with links found, and as many of those without.
 AUDITED = 200
 RECALL = 0.99
 
@@ -85,139 +81,64 @@ def spread(nodes: DataFrame, centroids: dict[int, np.ndarray], margin: float) ->
     return nodes.select("space", "node", "vector").mapInArrow(assign, "shard long, node long, own boolean")
 
 
-def robust_prune(near: np.ndarray) -> list[np.ndarray]:
-    """For each vector the nearest others, without those that a nearer one kept already leads to.
-
-    Every edge also runs backwards, so that a vector which is nobody's near neighbour can be reached.
-    """
-    count = min(len(near) - 1, 3 * NEIGHBOURS)
-    lists = []
-    for i in range(len(near)):
-        order = np.argpartition(-near[i], count)[:count + 1]
-        order = order[np.argsort(-near[i, order], kind="stable")]
-        order = order[order != i][:count]
-        between, kept = 1 - near[np.ix_(order, order)], []
-        open_ = np.ones(len(order), bool)
-        for k in range(len(order)):
-            if open_[k]:
-                kept.append(order[k])
-                if len(kept) == NEIGHBOURS:
-                    break
-                open_ &= PRUNE * between[k] > 1 - near[i, order]
-        lists.append(kept)
-    both = [set(own) for own in lists]
-    for i, own in enumerate(lists):
-        for j in own:
-            both[j].add(i)
-    return [np.array(sorted(own), int) for own in both]
-
-
-def build_graph(members: DataFrame) -> DataFrame:
-    """node and neighbours, united over all shards, from rows (task, node, vector)."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in complete_groups(batches):
-            tasks, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for start in np.unique(tasks, return_index=True)[1]:
-                end = np.searchsorted(tasks, tasks[start], side="right")
-                vectors = matrix(batch.column(2).slice(start, end - start))
-                lists = robust_prune(vectors @ vectors.T)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[start:end]), pa.array(
-                    [nodes[start:end][a].tolist() for a in lists], pa.list_(pa.int64()))], ["node", "neighbours"])
-
-    lists = (members.select("task", "node", "vector").repartition("task").sortWithinPartitions("task")
-             .mapInArrow(build, "node long, neighbours array<long>"))
-    return lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-
-
-def range_search(query: np.ndarray, starts: list[int], vectors: np.ndarray, lists: list[np.ndarray],
-                 similarity: float) -> list[int]:
-    """Places of the vectors within range: a greedy beam search that goes on from each one it finds."""
-    seen = set(starts)
-    near = vectors[starts] @ query
-    open_ = [(-s, i) for s, i in zip(near.tolist(), starts)]
-    heapq.heapify(open_)
-    best = sorted((s for s, _ in ((-s, i) for s, i in open_)), reverse=True)[:BEAM]
-    found = [i for s, i in zip(near, starts) if s >= similarity]
-    while open_:
-        distance, at = heapq.heappop(open_)
-        if -distance < similarity and len(best) == BEAM and -distance < best[-1]:
-            break
-        new = [i for i in lists[at].tolist() if i not in seen]
-        if not new:
-            continue
-        seen.update(new)
-        for s, i in zip((vectors[new] @ query).tolist(), new):
-            if s >= similarity:
-                found.append(i)
-            if s >= similarity or len(best) < BEAM or s > best[-1]:
-                heapq.heappush(open_, (-s, i))
-                best = sorted([*best, s], reverse=True)[:BEAM]
-    return found
-
-
-def search_shards(rows: DataFrame, similarity: float) -> DataFrame:
-    """Search rows (task, node, vector, copies, neighbours, base, query) of each task.
+def compare_shards(rows: DataFrame, similarity: float) -> DataFrame:
+    """Compare every query of a task with every base vector; rows are (task, node, vector, copies, base, query).
 
     Returns (node, other, copies): for every query a row with the copies of all
     nodes in range and no ``other``, and rows with an ``other`` that tie the
     linked nodes of the task together.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in complete_groups(batches):
             tasks = batch.column(0).to_numpy()
             for start in np.unique(tasks, return_index=True)[1]:
                 part = batch.slice(start, np.searchsorted(tasks, tasks[start], side="right") - start)
-                nodes, copies = part.column(1).to_numpy(), part.column(3).to_numpy()
-                vectors, neighbours = matrix(part.column(2)), part.column(4).to_pylist()
-                base = np.flatnonzero(part.column(5).to_numpy(zero_copy_only=False))
-                queries = np.flatnonzero(part.column(6).to_numpy(zero_copy_only=False))
+                nodes, vectors, copies = part.column(1).to_numpy(), matrix(part.column(2)), part.column(3).to_numpy()
+                base = np.flatnonzero(part.column(4).to_numpy(zero_copy_only=False))
+                queries = np.flatnonzero(part.column(5).to_numpy(zero_copy_only=False))
                 if not len(base) or not len(queries):
                     continue
-                place = {n: i for i, n in zip(base.tolist(), nodes[base].tolist())}
-                lists = [np.array([place[n] for n in own if n in place], int) for own in neighbours]
-                medoid = int(base[np.argmax(vectors[base] @ vectors[base].mean(axis=0))])
-                top = list(range(len(nodes)))
-
-                def root(i: int) -> int:
-                    while top[i] != i:
-                        top[i] = i = top[top[i]]
-                    return i
-
+                label = np.arange(len(nodes))
                 out: list[tuple[int, int | None, int]] = []
-                for q in queries.tolist():
-                    starts = list(dict.fromkeys([medoid, *lists[q].tolist()]))
-                    found = [i for i in range_search(vectors[q], starts, vectors, lists, similarity) if nodes[i] != nodes[q]]
-                    out.append((int(nodes[q]), None, int(copies[found].sum()) if found else 0))
-                    for i in found:
-                        if root(i) != root(q):
-                            top[root(i)] = root(q)
-                            out.append((int(nodes[q]), int(nodes[i]), 0))
+                for q, near in zip(queries.tolist(), vectors[queries] @ vectors[base].T >= similarity):
+                    found = base[near]
+                    found = found[found != q]
+                    out.append((int(nodes[q]), None, int(copies[found].sum())))
+                    apart = found[label[found] != label[q]]
+                    for i in apart[np.unique(label[apart], return_index=True)[1]].tolist():
+                        label[label == label[i]] = label[q]
+                        out.append((int(nodes[q]), int(nodes[i]), 0))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["node", "other", "copies"])
 
-    return (rows.select("task", "node", "vector", "copies", "neighbours", "base", "query").repartition("task")
-            .sortWithinPartitions("task").mapInArrow(search, "node long, other long, copies long"))
+    return (rows.select("task", "node", "vector", "copies", "base", "query").repartition("task")
+            .sortWithinPartitions("task").mapInArrow(compare, "node long, other long, copies long"))
 
 
-def graph_links(nodes: DataFrame, centroids: dict[int, np.ndarray], margin: float, similarity: float) -> DataFrame:
-    """What ``search_shards`` finds for all nodes with this overlap of the shards."""
+def shard_links(nodes: DataFrame, centroids: dict[int, np.ndarray], margin: float, similarity: float) -> DataFrame:
+    """What ``compare_shards`` finds for all nodes with this overlap of the shards."""
     members = stored(spread(nodes, centroids, margin), "shards")
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD_VECTORS)).alias("blocks"))
     members = members.join(sizes, "shard").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    vectors = nodes.select("node", "vector", "copies")
-    graph = stored(build_graph(members.select(F.xxhash64("shard", "block").alias("task"), "node").join(vectors, "node")), "graph")
     # every block of a shard meets every block of queries; most shards are a single block
     meet = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     as_base = meet.select(F.xxhash64("shard", "block", "other").alias("task"), "node", F.lit(True).alias("base"), F.lit(False).alias("query"))
     as_query = meet.where("own").select(F.xxhash64("shard", "other", "block").alias("task"), "node", F.lit(False), F.lit(True))
     rows = as_base.union(as_query).groupBy("task", "node").agg(F.max("base").alias("base"), F.max("query").alias("query"))
-    return stored(search_shards(rows.join(vectors, "node").join(graph, "node"), similarity), "found-links")
+    return stored(compare_shards(rows.join(nodes.select("node", "vector", "copies"), "node"), similarity), "found-links")
 
 
 def audited_recall(nodes: DataFrame, found: DataFrame, similarity: float) -> float:
-    """Share of the true links of a sample of nodes that the search found; the sample meets all nodes."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDITED).select("space", "node", "vector").collect()
+    """Estimated share of the true links that were found, from samples that meet all nodes.
+
+    Nodes with and without found links are sampled apart, so that links which few nodes have still count.
+    """
+    counts = found.where("other is null").groupBy("node").agg(F.sum("copies").alias("got"))
+    counts = nodes.select("space", "node", "vector").join(counts, "node", "left").withColumn("got", F.coalesce("got", F.lit(0)))
+    sizes = {r["linked"]: (r["n"], r["got"]) for r in counts.groupBy((F.col("got") > 0).alias("linked")).agg(
+        F.count("*").alias("n"), F.sum("got").alias("got")).collect()}
+    sample = [r for linked in sizes for r in counts.where((F.col("got") > 0) == F.lit(linked))
+              .orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDITED).collect()]
     spaces: dict[int, list] = {}
     for row in sample:
         spaces.setdefault(row["space"], []).append(row)
@@ -235,10 +156,13 @@ def audited_recall(nodes: DataFrame, found: DataFrame, similarity: float) -> flo
                     near = (matrix(part.column(2)) @ vectors.T >= similarity) & other
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(part.column(3).to_numpy() @ near)], ["node", "n"])
 
-    true = nodes.select("space", "node", "vector", "copies").mapInArrow(compare, "node long, n long").agg(F.sum("n")).first()[0]
-    ids = [r["node"] for r in sample]
-    got = found.where(F.col("other").isNull() & F.col("node").isin(ids)).agg(F.sum("copies")).first()[0]
-    return (got or 0) / true if true else 1.0
+    true = {r["node"]: r["n"] for r in nodes.select("space", "node", "vector", "copies").mapInArrow(compare, "node long, n long")
+            .groupBy("node").agg(F.sum("n").alias("n")).collect()}  # one for each sampled node
+    links, lost = sum(got for _, got in sizes.values()), 0.0
+    for linked, (n, _) in sizes.items():
+        missed = [true[r["node"]] - r["got"] for r in sample if (r["got"] > 0) == linked]
+        lost += n * sum(missed) / len(missed)
+    return links / (links + lost) if lost else 1.0
 
 
 def embedding_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFrame:
@@ -257,10 +181,12 @@ def embedding_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> Dat
     nodes = stored(rows.where("node is not null").groupBy("node", "label", "vector").agg(F.count("*").alias("copies"))
                    .withColumn("space", F.xxhash64("label", F.size("vector"))).drop("label"), "vectors")
     centroids = pick_centroids(nodes)
-    # with a margin of 0.4 no two vectors within 0.98 can miss each other's shard
-    for margin in (0.1, 0.2, 0.4):
-        found = graph_links(nodes, centroids, margin, similarity)
-        if not centroids or audited_recall(nodes, found, similarity) >= RECALL:
+    # vectors in range are at most sqrt(2 - 2 * similarity) apart, and so are their cosines with a centroid:
+    # with twice that as margin no two of them can miss each other's shard
+    widest = 2 * math.sqrt(max(0.0, 2 - 2 * similarity)) + 1e-9
+    for margin in (widest / 4, widest / 2, widest):
+        found = shard_links(nodes, centroids, margin, similarity)
+        if not centroids or margin == widest or audited_recall(nodes, found, similarity) >= RECALL:
             break
     parts = connected_components(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.where("other is null").groupBy("node").agg(F.sum("copies").alias("linked"))

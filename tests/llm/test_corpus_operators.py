@@ -286,6 +286,26 @@ def test_embeddings(spark):
     assert embedding_dedup.embedding_duplicates(df.limit(0)).count() == 0
 
 
+def test_families_of_near_copies_in_one_shard(spark):
+    rng = np.random.default_rng(4)
+    centres = np.zeros((3, 16))
+    centres[:, 0], centres[[0, 1, 2], [1, 2, 3]] = 0.93 ** 0.5, 0.07 ** 0.5  # cosine 0.93 between families
+    vectors = centres.repeat(1000, axis=0) + rng.normal(size=(3000, 16)) * 0.01
+    df = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = embedding_dedup.embedding_duplicates(df).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} == {(i, 999, i // 1000 * 1000) for i in range(3000)}
+
+
+def test_audit_sees_lost_links_among_many_lone_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDITED", 5)
+    lone, pairs = np.random.default_rng(6).normal(size=(5000, 32)), np.random.default_rng(7).normal(size=(20, 32))
+    vectors = [*lone.tolist(), *pairs.tolist(), *(pairs + 1e-3).tolist(), *(pairs - 1e-3).tolist()]
+    nodes = spark.createDataFrame([(i, 0, v, 1) for i, v in enumerate(vectors)], "node long, space long, vector array<double>, copies long")
+    # each vector with near copies has found one of its two
+    found = spark.createDataFrame([(i, None, int(i >= 5000)) for i in range(len(vectors))], "node long, other long, copies long")
+    assert embedding_dedup.audited_recall(nodes, found, 0.98) == pytest.approx(0.5)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select((F.col("id") * 7 % 61).alias("a"), ((F.col("id") + 1) * 7 % 61).alias("b"))
     assert {r["component"] for r in connected_components(links).collect()} == {0}
