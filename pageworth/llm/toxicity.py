@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pageworth.llm.common import whole_text
 from pageworth.session import stored
 
-#: Labelled texts that serve as examples, at most about this many, drawn evenly.
+#: Labelled texts that serve as examples, at most about this many; either label may fill half of them.
 EXAMPLES = 10_000
 VOCABULARY = 5_000
 STEMS = (4, 5, 6)
@@ -86,9 +86,10 @@ class ToxicityModel:
     """Scores texts by their nearest examples."""
 
     def __init__(self, terms: dict[str, int], idf: list[float], vectors: list[dict[int, float]], labels: list[int],
-                 ids: list[int], blank: float, prior: float) -> None:
+                 ids: list[int], weights: list[float], blank: float, prior: float) -> None:
         self.terms, self.idf, self.blank, self.prior = terms, idf, blank, prior
         self.index = ExampleIndex(vectors, labels, ids)
+        self.weights = dict(zip(labels, weights))  # by label
         self.known: dict[tuple, tuple[float, list[int]]] = {}
 
     def score(self, text: str) -> tuple[float, list[int]]:
@@ -99,8 +100,9 @@ class ToxicityModel:
             if len(self.known) > 100_000:
                 self.known.clear()
             near = self.index.nearest(vector) if vector else []
-            total = sum(s for s, _ in near)
-            votes = sum(s * self.index.labels[i] for s, i in near)
+            shares = [(s * self.weights[self.index.labels[i]], self.index.labels[i]) for s, i in near]
+            total = sum(s for s, _ in shares)
+            votes = sum(s * label for s, label in shares)
             # one neighbour's worth of prior belief keeps scores of few or far neighbours moderate
             self.known[key] = (float((votes + self.prior) / (total + 1)) if near else self.blank,
                                [self.index.ids[i] for _, i in near[:3]])
@@ -155,13 +157,26 @@ def inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> list[float]:
 
 
 def draw_examples(docs: DataFrame, labels: DataFrame, held_out: Column, size: int = EXAMPLES) -> DataFrame:
-    """Distinct labelled texts (doc_id, text, toxic), drawn by a hash of the id, outside the held-out part."""
-    usable = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1) & ~held_out)
-    share = min(1.0, size / max(1, usable.count()))
+    """Distinct labelled texts (doc_id, text, toxic, weight), drawn by a hash of the id, outside the held-out part.
+
+    A rare label is drawn whole, up to half of ``size``.  ``weight`` makes up for
+    it: how many labelled texts an example stands for, 1 for the label drawn more fully.
+    """
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & ~held_out)
+    counts = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    shares = [min(1.0, (size - min(counts[1 - label], size // 2)) / max(1, counts[label])) for label in (0, 1)]
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     drawn = stored(usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-                   .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "example-labels")
+                   .groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "example-labels")
+    weight = F.when(F.col("toxic") == 1, max(shares) / shares[1]).otherwise(max(shares) / shares[0])
     return stored(docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
-                  .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "examples")
+                  .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+                  .withColumn("weight", weight), "examples")
+
+
+def toxic_share(rows: list) -> float:
+    """Share of toxic texts among those that the examples stand for."""
+    return sum(r["weight"] * r["toxic"] for r in rows) / sum(r["weight"] for r in rows) if rows else 0.0
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
@@ -183,16 +198,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
         for batch in batches:
             found = [unit_vector(t.as_py(), terms, idf) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([list(v) for v in found], pa.list_(pa.int32())),
-                 pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))], ["id", "toxic", "terms", "weights"])
+                [batch.column(0), batch.column(2), batch.column(3), pa.array([list(v) for v in found], pa.list_(pa.int32())),
+                 pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))], ["id", "toxic", "weight", "terms", "weights"])
 
-    rows = (examples.select(F.col("doc_id").cast("long"), "text", "toxic")
-            .mapInArrow(vectors, "id long, toxic int, terms array<int>, weights array<double>").collect())  # EXAMPLES rows
-    blank = [r["toxic"] for r in rows if not r["terms"]]
+    rows = (examples.select(F.col("doc_id").cast("long"), "text", "toxic", "weight")
+            .mapInArrow(vectors, "id long, toxic int, weight double, terms array<int>, weights array<double>").collect())  # EXAMPLES rows
+    blank = [r for r in rows if not r["terms"]]
     marked = [r for r in rows if r["terms"]]
     sent = docs.sparkSession.sparkContext.broadcast((
         terms, idf, [dict(zip(r["terms"], r["weights"])) for r in marked], [r["toxic"] for r in marked],
-        [r["id"] for r in marked], sum(blank) / max(1, len(blank)), sum(r["toxic"] for r in rows) / max(1, len(rows))))
+        [r["id"] for r in marked], [r["weight"] for r in marked], toxic_share(blank), toxic_share(rows)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ToxicityModel(*sent.value)

@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small tables; all texts are made up for the tests."""
 
 import base64
+import functools
 import hashlib
 import os
 import random
@@ -258,6 +259,18 @@ def test_toxicity(spark, docs, texts, empty):
     assert toxicity.score_toxicity(empty, df.select("doc_id", "toxic"), F.lit(False)).count() == 0
 
 
+def test_rare_toxic_labels_all_serve_as_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "draw_examples", functools.partial(toxicity.draw_examples, size=300))
+    rows = [(i, words(i, 20) + (" grobzz you grobzzly" if i % 100 == 0 else ""), int(i % 100 == 0)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = df.select("doc_id", "text"), df.select("doc_id", "toxic")
+    examples = toxicity.draw_examples(docs, labels, F.lit(False)).collect()
+    assert sum(r["toxic"] for r in examples) == 60 and len(examples) < 330
+    assert sum(r["weight"] for r in examples) == pytest.approx(6000, rel=0.2)
+    got = toxicity.score_toxicity(docs, labels, F.col("doc_id") % 500 == 0).collect()
+    assert {r["doc_id"]: r["predicted"] for r in got} == {i: y for i, _, y in rows}
+
+
 def test_block_bounds_keep_neighbours_exact():
     rng = np.random.default_rng(5)
     dense = rng.random((500, 12)) * (rng.random((500, 12)) < 0.3)
