@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.llm import (
+    decontamination,
     embedding_dedup,
     exact_dedup,
     language,
@@ -22,6 +23,7 @@ from pageworth.llm import (
     token_counts,
     toxicity,
     warc,
+    whitening,
 )
 from pageworth.llm.common import read_table, whole_text
 from pageworth.session import scratch_folder
@@ -88,3 +90,14 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings on their four leading principal components."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
+
+
+def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document also stands in benchmark items."""
+    return decontamination.overlap_report(decontamination.benchmark_overlap(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")))
