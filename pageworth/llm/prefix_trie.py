@@ -58,7 +58,9 @@ class PerfectHash:
 
     @staticmethod
     def _cells(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return ((keys[:, 0] + np.uint64(level) * keys[:, 1]) % np.uint64(size)).astype(np.int64)
+        # the upper half of the product depends on all bits of a key, so any two keys part at some level
+        mixed = (keys[:, 0] + np.uint64(level) * keys[:, 1]) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         slots, left = np.full(len(keys), -1), np.arange(len(keys))

@@ -72,4 +72,6 @@ def test_perfect_hash_is_minimal_and_knows_its_keys():
     table = PerfectHash(keys[:4_000])
     assert sorted(table.slots(keys[:4_000])) == list(range(4_000))
     assert (table.slots(keys[4_000:]) == -1).all()
+    for i in range(0, 5_000, 2):  # small tables, whose keys often agree in their last bits
+        assert sorted(PerfectHash(keys[i:i + 2]).slots(keys[i:i + 2])) == [0, 1]
     assert len(PerfectHash(keys[:0]).slots(keys[:3])) == 3
