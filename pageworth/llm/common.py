@@ -39,6 +39,22 @@ def with_running_total(rows: DataFrame, group: str, order: list[str], size: str,
             .drop("_chunk", "_start"))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose key is in ``dropped``, all columns kept."""
-    return docs.join(stored(dropped.select(key), "dropped"), key, "left_anti").select(*docs.columns)
+def row_key(usable: Column | None = None) -> Column:
+    """A key that tells rows apart even where ids are null or repeat: ``usable``, the id and the hash of the text."""
+    known = F.col("doc_id").isNotNull() if usable is None else usable
+    return F.struct(known.alias("usable"), F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame | None = None, key: Column | None = None) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is a ``doc_id`` of ``dropped``, all columns kept.
+
+    Of rows that share a key in ``repeated`` one stays.
+    """
+    keyed, columns = docs.withColumn("_key", row_key() if key is None else key), docs.columns
+    dropped = stored(dropped.select(F.col("doc_id").alias("_key")), "dropped")
+    if repeated is not None:
+        repeated = stored(repeated.select(F.col("doc_id").alias("_key")), "repeated")
+        if not repeated.isEmpty():
+            once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+            return keyed.join(dropped.unionByName(repeated), "_key", "left_anti").unionByName(once).select(*columns)
+    return keyed.join(dropped, "_key", "left_anti").select(*columns)

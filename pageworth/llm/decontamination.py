@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import whole_text, without_rows
+from pageworth.llm.common import row_key, whole_text, without_rows
 from pageworth.session import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -250,5 +250,6 @@ def overlap_report(overlap: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """``docs`` without those that hold a passage of the benchmark, all columns kept; rows without an id stay."""
-    return without_rows(docs, benchmark_overlap(docs, benchmark, size).where(F.size("spans") > 0))
+    """``docs`` without those that hold a passage of the benchmark, all columns kept."""
+    found = benchmark_overlap(docs.withColumn("doc_id", row_key()), benchmark, size)
+    return without_rows(docs, found.where(F.size("spans") > 0))

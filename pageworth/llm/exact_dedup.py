@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import whole_text, without_rows
+from pageworth.llm.common import row_key, whole_text, without_rows
 from pageworth.session import stored
 
 #: Fingerprints in a merged block: 12 bytes each, so a block takes less than a megabyte.
@@ -95,5 +95,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    return without_rows(docs, exact_duplicates(docs).where(~F.col("kept")))
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    The row with the largest ``doc_id`` stays; where all ids are null, or rows repeat as a whole, any one of them does.
+    """
+    found = stored(exact_duplicates(docs.withColumn("doc_id", row_key())).where("group_size > 1").select("doc_id", "kept"),
+                   "equal-texts")
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1")
+    return without_rows(docs, found.where("not kept"), repeated)

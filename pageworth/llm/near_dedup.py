@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.common import without_rows
+from pageworth.llm.common import row_key, without_rows
 from pageworth.llm.components import complete_groups, connected_components, kept_members
 from pageworth.session import stored
 
@@ -260,5 +260,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each linked group, all columns kept."""
-    return without_rows(docs, near_duplicates(docs, words, similarity).where(~F.col("kept")))
+    """``docs`` with one document of each linked group, all columns kept: the one of the smallest id, null last."""
+    key = row_key(F.col("doc_id").isNull())
+    found = near_duplicates(docs.withColumn("doc_id", key), words, similarity)
+    return without_rows(docs, found.where(~F.col("kept")), key=key)

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.llm.common import whole_text
-from pageworth.llm.tokens import byte_level_encoder, kept_in_worker, read_tokenizer, tokenizer_version
+from pageworth.llm.tokens import byte_level_encoder, kept_in_worker, read_tokenizer, text_ids, tokenizer_version
 from pageworth.session import stored
 
 #: Pieces packed together; a group wastes about one sequence.
 GROUP_PIECES = 20_000
 #: The local search ends after this many sequences in a row that it could not empty.
-PATIENCE = 10
+PATIENCE = 100
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = "sequence_id long, offset long"
 
@@ -84,13 +84,14 @@ def best_exchange(giver: list[int], taker: list[int], lengths: list[int],
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Local search among bins that are not full; squared fill grows with each exchange.
 
-    It tries to empty the emptiest bins first and ends when PATIENCE of them in a row stay.
+    It tries to empty the emptiest bins first.  It ends when no packing could
+    have fewer bins, or when PATIENCE of them in a row stay.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
     partly = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=fill.__getitem__)
-    failed = 0
+    failed, surplus = 0, len(bins) + -sum(lengths) // capacity  # bins above the fewest that could hold everything
     for at, emptiest in enumerate(partly):
-        if failed == PATIENCE:
+        if failed == PATIENCE or not surplus:
             break
         tried: set[tuple[int, ...]] = set()  # bins with the same lengths offer the same exchanges
         for other in reversed(partly[at + 1:]):
@@ -109,6 +110,7 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
                 fill[other] += gain
             if not bins[emptiest]:
                 break
+        surplus -= not bins[emptiest]
         failed = failed + 1 if bins[emptiest] else 0
     return [b for b in bins if b]
 
@@ -124,7 +126,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
         for batch in batches:
             rows = []
             for doc_id, text, place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(text_ids(encoding, text.as_py()), end_id).astype("<u4")
                 start = 0
                 for piece, length in enumerate(cut_lengths(len(ids), capacity)):
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[start:start + length].tobytes()), place))

@@ -22,6 +22,8 @@ from pageworth.session import stored
 CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
 #: Texts encoded at once.
 ENCODE_ROWS = 500
+#: New texts are few where they are fewer than one in so many.
+FEW_NEW = 20
 
 
 def cached_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:
@@ -70,8 +72,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048)
     # one document stands for all with its text; where the id is null or repeats, the digest still decides
     missing = stored(rows.join(known, "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("_first")),
                      "missing-counts")
+    # where many texts are new, all texts meet their ids in one shuffle; few new ones may go to the texts instead
+    many = missing.count() * FEW_NEW > rows.count()
     texts = (docs.select("doc_id", whole_text().alias("text"))
-             .join(missing, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+             .join(missing.hint("merge") if many else missing, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
              .withColumn("digest", F.unhex(F.sha2(F.encode("text", "UTF-8"), 256))))
     encode_counts(texts, definition).withColumn("tokenizer", F.lit(version)).write.mode("append").parquet(cache)
     return (rows.join(cached_counts(spark, cache, version), "digest")

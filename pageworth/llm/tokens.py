@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import sys
 import types
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space as the split pattern sees it; a longer run than this is taken out of a text first.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Words whose token counts a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
@@ -62,6 +66,23 @@ def byte_level_encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text, of any length and content.
+
+    The split pattern overflows on very long runs of white space.  Such a run is
+    one word of its own; its last character belongs to what follows, unless that
+    is a special token or nothing.
+    """
+    parts, start = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        closed = blank.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), blank.end())
+        end = blank.end() - (not closed)
+        parts += [encoding.encode_to_numpy(text[start:blank.start()], allowed_special="all"),
+                  np.array(encoding._encode_single_piece(text[blank.start():end]), np.uint32)]
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 def token_counter(definition: str) -> Callable[[list[str]], list[int]]:
     """Function from texts to token counts, without added special tokens.
 

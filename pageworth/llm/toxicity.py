@@ -14,9 +14,11 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +29,36 @@ from pageworth.session import stored
 EXAMPLES = 10_000
 VOCABULARY = 5_000
 STEMS = (4, 5, 6)
+#: Chance that random labels give even one marking term.
+CHANCE = 0.05
+#: Words whose terms a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 BLOCK = 64
 NEIGHBOURS = 15
 WORD = re.compile(r"\w+")
 
 
-def term_counts(text: str) -> Counter:
-    """Counts of the text's words and of the stems of its longer words, marked by a trailing ``-``."""
-    words = Counter(WORD.findall(text.lower()))
-    terms = Counter(words)
-    for word, count in words.items():
-        for size in STEMS:
-            if len(word) > size:
-                terms[word[:size] + "-"] += count
-    return terms
+def word_terms(word: str) -> list[str]:
+    """The word and, where it is longer, its stems, marked by a trailing ``-``."""
+    return [word, *[word[:size] + "-" for size in STEMS if len(word) > size]]
+
+
+class WordTerms(dict):
+    """The numbers of the chosen terms that a word stands for; most words have none."""
+
+    def __init__(self, terms: dict[str, int]) -> None:
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+        return found
+
+    def counts(self, text: str) -> Counter:
+        """How often each chosen term occurs in the text."""
+        return Counter(chain.from_iterable(map(self.__getitem__, WORD.findall(text.lower()))))
 
 
 class ExampleIndex:
@@ -87,7 +105,7 @@ class ToxicityModel:
 
     def __init__(self, terms: dict[str, int], idf: list[float], vectors: list[dict[int, float]], labels: list[int],
                  ids: list[int], weights: list[float], blank: float, prior: float) -> None:
-        self.terms, self.idf, self.blank, self.prior = terms, idf, blank, prior
+        self.terms, self.idf, self.blank, self.prior = WordTerms(terms), idf, blank, prior
         self.index = ExampleIndex(vectors, labels, ids)
         self.weights = dict(zip(labels, weights))  # by label
         self.known: dict[tuple, tuple[float, list[int]]] = {}
@@ -109,9 +127,8 @@ class ToxicityModel:
         return self.known[key]
 
 
-def unit_vector(text: str, terms: dict[str, int], idf: list[float]) -> dict[int, float]:
-    counts = term_counts(text)
-    weights = {terms[t]: (1 + math.log(counts[t])) * idf[terms[t]] for t in counts.keys() & terms.keys()}
+def unit_vector(text: str, terms: WordTerms, idf: list[float]) -> dict[int, float]:
+    weights = {t: (1 + math.log(n)) * idf[t] for t, n in terms.counts(text).items()}
     norm = math.sqrt(sum(w * w for w in weights.values()))
     return {t: w / norm for t, w in sorted(weights.items())} if norm else {}
 
@@ -123,7 +140,7 @@ def marking_terms(examples: DataFrame, size: int = VOCABULARY) -> list[str]:
         seen: dict[str, list[int]] = {}
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                for term in term_counts(text.as_py()):
+                for term in set(chain.from_iterable(map(word_terms, set(WORD.findall(text.as_py().lower()))))):
                     seen.setdefault(term, [0, 0])[toxic] += 1
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([c for c, _ in seen.values()]),
@@ -131,22 +148,29 @@ def marking_terms(examples: DataFrame, size: int = VOCABULARY) -> list[str]:
 
     sizes = examples.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
-    counts = (examples.select("text", "toxic").mapInArrow(terms, "term string, clean long, toxic long")
-              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    odds = F.log((F.col("toxic") / max(1, toxic)) / ((F.col("clean") + 0.5) / max(1, clean)))
-    marking = (counts.where("toxic >= 5").withColumn("strength", F.col("toxic") * odds)
-               .where((odds > math.log(8)) & (F.col("strength") > 12)))
-    return [r["term"] for r in marking.orderBy(F.desc("strength"), "term").limit(size).collect()]
+    if not toxic or not clean:
+        return []
+    counts = stored(examples.select("text", "toxic").mapInArrow(terms, "term string, clean long, toxic long")
+                    .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+                    .withColumn("n", F.col("clean") + F.col("toxic")).where("n >= 5"), "term-counts")
+    # how unlikely so many toxic examples are if labels were dealt at random: the tail of a binomial is below exp(-evidence)
+    share, expected = F.col("toxic") / F.col("n"), toxic / (toxic + clean)
+    evidence = F.col("n") * (share * F.log(share / expected)
+                             + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0))
+    odds = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
+    marking = counts.where("toxic > 0").withColumn("evidence", evidence).where(
+        (odds > 8) & (F.col("evidence") > math.log(max(1, counts.count()) / CHANCE)))
+    return [r["term"] for r in marking.orderBy(F.desc("evidence"), "term").limit(size).collect()]
 
 
 def inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> list[float]:
     """Inverse document frequency of each term over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = Counter(), 0
+        seen, total, chosen = Counter(), 0, WordTerms(terms)
         for batch in batches:
             for text in batch.column(0):
-                seen.update(terms[t] for t in term_counts(text.as_py()).keys() & terms.keys())
+                seen.update(chosen.counts(text.as_py()).keys())
                 total += 1
         yield pa.RecordBatch.from_arrays([pa.array([-1, *seen], pa.int32()), pa.array([total, *seen.values()], pa.int64())],
                                          ["term", "n"])
@@ -179,24 +203,16 @@ def toxic_share(rows: list) -> float:
     return sum(r["weight"] * r["toxic"] for r in rows) / sum(r["weight"] for r in rows) if rows else 0.0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """Score every whole text by the labelled examples nearest to it.
-
-    Reads ``doc_id`` and ``text`` of the documents and ``doc_id`` and ``toxic``
-    (0 or 1, other values are ignored) of the labels; ``held_out`` is a
-    condition on ``doc_id`` that marks documents never to learn from.  Texts
-    without any marking term, empty and null ones included, get the share of
-    toxic texts among such examples; without examples every score is 0.
-    Repeated rows are returned as often as they occur.  Returns doc_id,
-    held_out, score, predicted and evidence, the ids of the nearest examples.
-    """
+def learn_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Broadcast:
+    """The examples and statistics that ``ToxicityModel`` scores by; see ``score_toxicity``."""
     examples = draw_examples(docs, labels, held_out)
     terms = {t: i for i, t in enumerate(marking_terms(examples))}
     idf = inverse_frequencies(docs, terms)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = WordTerms(terms)
         for batch in batches:
-            found = [unit_vector(t.as_py(), terms, idf) for t in batch.column(1)]
+            found = [unit_vector(t.as_py(), chosen, idf) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), batch.column(3), pa.array([list(v) for v in found], pa.list_(pa.int32())),
                  pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))], ["id", "toxic", "weight", "terms", "weights"])
@@ -205,10 +221,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
             .mapInArrow(vectors, "id long, toxic int, weight double, terms array<int>, weights array<double>").collect())  # EXAMPLES rows
     blank = [r for r in rows if not r["terms"]]
     marked = [r for r in rows if r["terms"]]
-    sent = docs.sparkSession.sparkContext.broadcast((
+    return docs.sparkSession.sparkContext.broadcast((
         terms, idf, [dict(zip(r["terms"], r["weights"])) for r in marked], [r["toxic"] for r in marked],
         [r["id"] for r in marked], [r["weight"] for r in marked], toxic_share(blank), toxic_share(rows)))
 
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+    """Score every whole text by the labelled examples nearest to it.
+
+    Reads ``doc_id`` and ``text`` of the documents and ``doc_id`` and ``toxic``
+    (0 or 1, other values are ignored) of the labels; ``held_out`` is a
+    condition on ``doc_id`` that marks documents never to learn from.  Texts
+    without any marking term, empty and null ones included, get the share of
+    toxic texts among such examples; without examples every score is 0.
+    Repeated rows are returned as often as they occur.  Returns doc_id,
+    held_out, score, predicted and evidence, the ids of the nearest examples.
+    """
+    sent = learn_toxicity(docs, labels, held_out)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ToxicityModel(*sent.value)
         for batch in batches:
@@ -222,3 +251,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", held_out.alias("held_out"), whole_text().alias("text")).mapInArrow(
         score, f"doc_id {kind}, held_out boolean, score double, predicted int, evidence array<long>")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+    """``docs`` without the texts predicted toxic, all columns kept; each row is decided by its own text."""
+    sent, text = learn_toxicity(docs, labels, held_out), docs.columns.index("text")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ToxicityModel(*sent.value)
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t.as_py() or "")[0] < 0.5 for t in batch.column(text)], pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)

@@ -17,6 +17,7 @@ import base64
 import datetime as dt
 import hashlib
 import json
+import math
 import uuid
 import zlib
 from bisect import bisect_left
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 
 from pageworth.session import stored
 
-
 BLOCK_CAPTURES = 3000
+#: Captures read by one task.
+TASK_LOOKUPS = 5000
 RECORD_ID = "<urn:page:{}>"
 CAPTURES = "page_id long, url string, record_type string, payload binary, payload_digest string, refers_to long"
 GZIP = 31  # zlib's window setting for gzip members
@@ -169,10 +171,10 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     return stored(ordered.mapInArrow(write, "key string, page_id long, path string"), "capture-index")
 
 
-def from_first(firsts: list[tuple[str, int]], wanted: tuple[str, int]) -> Iterator[int]:
-    """Numbers of the sorted ranges that can hold ``wanted``, given the first entry of each."""
-    at = max(0, bisect_left(firsts, wanted) - 1)
-    while at < len(firsts) and firsts[at] <= wanted:
+def from_first(ranges: list, wanted: list) -> Iterator[int]:
+    """Numbers of the sorted ranges that can hold ``wanted``; each begins with its first entry."""
+    at = max(0, bisect_left(ranges, wanted, key=lambda r: r[:2]) - 1)
+    while at < len(ranges) and ranges[at][:2] <= wanted:
         yield at
         at += 1
 
@@ -182,7 +184,8 @@ def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
 
     Rows that repeat are looked up once; rows without a capture give none.
     """
-    parts = sorted((r["key"], r["page_id"], r["path"]) for r in index.collect())  # one for each index file
+    parts = sorted([r["key"], r["page_id"], r["path"]] for r in index.collect())  # one for each index file
+    tasks = max(1, math.ceil(wanted.count() / TASK_LOOKUPS))  # the keys are few bytes, the archives behind them are not
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = shared_folder(folder)
@@ -208,13 +211,12 @@ def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
                 loaded["size"] = (path, [end - length, length])
             return listing("directory", path, *loaded["size"][1])
 
-        firsts = [p[:2] for p in parts]
         for batch in batches:
             found = []
             for key, page_id in zip(*(c.to_pylist() for c in batch.columns)):
-                for part in from_first(firsts, (key, page_id)):
+                for part in from_first(parts, [key, page_id]):
                     blocks = directory(parts[part][2])
-                    for b in from_first([tuple(x[:2]) for x in blocks], (key, page_id)):
+                    for b in from_first(blocks, [key, page_id]):
                         captures = listing("block", parts[part][2], *blocks[b][2:])
                         i = bisect_left(captures, [key, page_id])
                         while i < len(captures) and captures[i][:2] == [key, page_id]:
@@ -227,13 +229,15 @@ def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
                     ["page_id", "url", "record_type", "payload", "payload_digest", "refers_to"])
 
     keys = (wanted.select(url_key(F.col("url")).alias("key"), F.coalesce("page_id", F.lit(-1)).cast("long").alias("page_id"))
-            .distinct().repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id"))
+            .distinct().repartitionByRange(tasks, "key", "page_id").sortWithinPartitions("key", "page_id"))
     return keys.mapInArrow(read, CAPTURES)
 
 
 def archived_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write all pages to archives and read every one back through the index.
 
+    Reads ``page_id``, ``url`` and ``html``.  A null html is an empty payload, a null or odd url is a key
+    like any other.  Rows that repeat a ``page_id`` are records of their own.
     Returns page_id, payload_bytes, payload_digest, record_type, refers_to.
     """
     index = write_archives(pages, folder, least_bytes)

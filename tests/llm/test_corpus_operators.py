@@ -27,7 +27,7 @@ from pageworth.llm import (
     warc,
 )
 from pageworth.llm.components import connected_components
-from pageworth.llm.tokens import byte_level_encoder, read_tokenizer
+from pageworth.llm.tokens import byte_level_encoder, read_tokenizer, text_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, component long"
 
@@ -129,6 +129,24 @@ def test_shards(docs, texts, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_small_groups_of_equal_texts_stay_in_one_shard(spark):
+    rows = [(i, f"text {i % 4_000} " + "x" * 50) for i in range(12_000)]  # groups of three, each far below a shard
+    found = defaultdict(set)
+    sizes = Counter()
+    for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["text_crc32"]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(found) == 4_000 and all(len(s) == 1 for s in found.values())
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
+def test_written_shards_hold_every_row(spark, docs, texts, tmp_path):
+    odd = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    sharding.write_shards(odd, str(tmp_path / "shards"), 4)
+    back = spark.read.parquet(str(tmp_path / "shards")).select(*odd.columns)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, odd.collect()))
+
+
 def test_shards_split_a_hot_text(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "same text").otherwise(
         F.concat(F.lit("own "), (F.col("id") + 10_000).cast("string"))).alias("text"))
@@ -183,6 +201,14 @@ def test_fast_encoder_gives_the_tokenizer_files_ids(texts):
         assert fast.encode(t or "", allowed_special="all") == known.encode(t or "", add_special_tokens=False).ids
 
 
+def test_fast_encoder_takes_any_run_of_blanks():
+    known = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    fast = byte_level_encoder(read_tokenizer(tokenizer("byte_bpe_50k.json")))
+    for blank in (" " * 1_200_000, "\n\t\u3000" * 20_000):
+        for text in (blank, "a" + blank, blank + "b", f"a{blank}\nb {blank}c", f"a{blank}<|endoftext|>{blank}!", blank + "\x1c" + blank):
+            assert text_ids(fast, text).tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(docs, texts, empty):
     rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json")).collect()
     known, pieces, sequences = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), defaultdict(list), defaultdict(list)
@@ -271,6 +297,43 @@ def test_rare_toxic_labels_all_serve_as_examples(spark, monkeypatch):
     assert {r["doc_id"]: r["predicted"] for r in got} == {i: y for i, _, y in rows}
 
 
+def test_labels_dealt_at_random_mark_no_terms(spark):
+    rng = random.Random(8)
+    vocabulary = words(9, 3_000).split()
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(1_500)]
+    for share in (0.5, 0.1, 0.01):
+        rows = [(t, int(rng.random() < share)) for t in texts]
+        assert toxicity.marking_terms(spark.createDataFrame(rows, "text string, toxic int")) == []
+
+
+@pytest.fixture
+def corpus_folder(tmp_path):
+    def write(docs, labels):
+        docs.write.parquet(str(tmp_path / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / "labels.parquet"))
+        return str(tmp_path)
+
+    return write
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark, corpus_folder, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer("byte_bpe_50k.json")))
+    long = words(1, 300)
+    rows = [(1, long), (1, long), (1, words(2, 40)), (2, long), (None, long), (None, long + " end"), (None, words(3, 40)),
+            (None, words(3, 40)), (3, None), (4, ""), (None, None), (5, long.replace(" ", "\n", 9))]
+    docs = spark.createDataFrame([(i, t, None, None, 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    whole = corpus_pipeline.run(spark, corpus_folder(docs, labels)).where("start = 0").collect()
+    # one copy of the long text, both short texts, one empty one
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in whole) == [(False, 1), (False, 2), (False, 4), (True, 0)]
+
+
+def test_pipeline_of_empty_tables(spark, corpus_folder, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer("byte_bpe_50k.json")))
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
+    assert corpus_pipeline.run(spark, corpus_folder(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
+
+
 def test_block_bounds_keep_neighbours_exact():
     rng = np.random.default_rng(5)
     dense = rng.random((500, 12)) * (rng.random((500, 12)) < 0.3)
