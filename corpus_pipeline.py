@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from pageworth.llm.common import read_table, without_rows
+from pageworth.llm.common import read_table
 from pageworth.llm.queries import fold, tokenizer_file
 from pageworth.session import stored
 
 
 def civil(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are not toxic by the examples nearest to them."""
-    scores = toxicity.score_toxicity(docs, read_table(spark, tables, "labels"), fold(5, 0))
-    return without_rows(docs, scores.where("predicted = 1"))
+    return toxicity.drop_toxic(docs, read_table(spark, tables, "labels"), fold(5, 0))
 
 
 def exact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
