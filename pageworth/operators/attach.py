@@ -6,7 +6,8 @@ for clock skew between the logs.  The join is an equi-join on the visitor and
 a time bucket with the interval as a residual condition: each event sits in
 exactly one bucket, each visit is repeated for every bucket it touches, so
 every (visit, event) pair is produced exactly once.  Heavy visitors get fine
-buckets, which bounds the rows any one join task compares.
+buckets, and a burst's events are dealt to several parts of their bucket, each
+with a copy of the visits, which bounds the rows any one join task compares.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.operators.skew import interval_buckets, point_bucket, with_bucket_size
+from pageworth.operators.skew import BUCKET_SIZE, PARTS, interval_buckets, point_bucket, with_bucket_size
 
 TIMELINE_COLUMNS = ["visit_id", "visit_start_time", "visit_duration", "user_id", "event",
                     "event_time", "price", "request", "page_type", "page_id"]
@@ -53,11 +54,12 @@ def _bucketed(visits: DataFrame, events: DataFrame, heavy: DataFrame, max_lead:
     vis = with_bucket_size(visits, heavy, coarse_seconds)
     start, duration = F.col("visit_start_time"), F.col("visit_duration")
     vis = vis.withColumn("_b", F.explode(interval_buckets(start - F.lit(int(max_lead)), start + duration)))
+    vis = vis.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col(PARTS) - 1)))
     ev = (with_bucket_size(events, heavy, coarse_seconds)
           .where(F.col("event_time").isNotNull())
           .withColumn("_b", point_bucket(F.col("event_time")))
-          .drop("_bucket_seconds"))
-    return vis.drop("_bucket_seconds"), ev
+          .withColumn("_part", F.when(F.col(PARTS) > 1, F.pmod(F.xxhash64(*events.columns), F.col(PARTS))).otherwise(0)))
+    return vis.drop(BUCKET_SIZE, PARTS), ev.drop(BUCKET_SIZE, PARTS)
 
 
 def _inside() -> Column:
@@ -66,16 +68,16 @@ def _inside() -> Column:
 
 
 def attach_events(visits: DataFrame, events: DataFrame, heavy: DataFrame, max_lead: int,
-                  coarse_seconds: int = 86_400) -> DataFrame:
+                  coarse_seconds: int = 86_400, columns: tuple[str, ...] = (*TIMELINE_COLUMNS, "visit_day")) -> DataFrame:
     """Every (visit, event) pair of one user with the event inside the visit (allowing its lead).
 
     ``events`` carries a per-row ``lead``; ``max_lead`` must be at least the
-    largest one.  Output: the timeline columns plus ``visit_day``.
+    largest one.  Output: ``columns`` of either side, by default the timeline columns plus ``visit_day``.
     """
     vis, ev = _bucketed(visits, events, heavy, max_lead, coarse_seconds)
-    return (vis.join(ev, ["user_id", "_b"], "inner")
+    return (vis.join(ev, ["user_id", "_b", "_part"], "inner")
             .where(_inside())
-            .select(*TIMELINE_COLUMNS, "visit_day"))
+            .select(*columns))
 
 
 def events_outside_visits(visits: DataFrame, events: DataFrame, heavy: DataFrame, max_lead: int,
@@ -86,10 +88,10 @@ def events_outside_visits(visits: DataFrame, events: DataFrame, heavy: DataFrame
     an unknown time falls in no visit.
     """
     vis, ev = _bucketed(visits, events, heavy, max_lead, coarse_seconds)
-    cond = ((F.col("e.user_id") == F.col("v.user_id")) & (F.col("e._b") == F.col("v._b"))
+    cond = ((F.col("e.user_id") == F.col("v.user_id")) & (F.col("e._b") == F.col("v._b")) & (F.col("e._part") == F.col("v._part"))
             & (F.col("v.visit_start_time") - F.col("e.lead") <= F.col("e.event_time"))
             & (F.col("e.event_time") < F.col("v.visit_start_time") + F.col("v.visit_duration")))
-    timed = ev.alias("e").join(vis.alias("v"), cond, "left_anti").drop("_b")
+    timed = ev.alias("e").join(vis.alias("v"), cond, "left_anti").drop("_b", "_part")
     untimed = events.where(F.col("event_time").isNull())
     return timed.unionByName(untimed)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageworth.operators.attach import ACCESS
-from pageworth.operators.skew import point_bucket, with_bucket_size, with_previous
+from pageworth.operators.skew import ordered_bucket, with_bucket_size, with_previous
 
 PAGE_KEY = ["page_type", "page_id"]
 
@@ -25,14 +25,14 @@ def running_sums(timeline: DataFrame, heavy: DataFrame, coarse_seconds: int, sum
     only when every value it covers is NULL.
 
     Plan: a visit's rows are cut into time chunks (one per day for ordinary
-    visitors, finer for heavy ones).  A running sum runs inside each (visit,
+    visitors, finer for heavy ones, a second in a burst).  A running sum runs inside each (visit,
     chunk), and the totals of the chunks beyond, from a summary with one row per
     chunk, are added on.  No window ever holds a whole hot visit.  The timeline
     is read twice, so give it stored.
     """
     base = timeline.columns
     t = with_bucket_size(timeline, heavy, coarse_seconds).select(
-        *base, point_bucket(F.col("event_time")).alias("_c"), *[v.cast("double").alias("_v_" + n) for n, v in sums.items()])
+        *base, ordered_bucket(F.col("event_time")).alias("_c"), *[v.cast("double").alias("_v_" + n) for n, v in sums.items()])
 
     def along(column: str) -> Column:
         return F.col(column).asc() if upwards else F.col(column).desc()
@@ -85,7 +85,7 @@ def page_transitions(scored: DataFrame, heavy: DataFrame, coarse_seconds: int =
     """
     columns = ["visit_id", "event_time", *PAGE_KEY, "request", "pre_cpm"]
     views = (with_bucket_size(scored.where(F.col("event") == ACCESS).select("user_id", *columns), heavy, coarse_seconds)
-             .select(*columns, point_bucket(F.col("event_time")).alias("_b")))
+             .select(*columns, ordered_bucket(F.col("event_time"), F.col("page_type"), F.col("page_id")).alias("_b")))
     steps = with_previous(views, "visit_id", "_b", [F.col(c) for c in columns[1:]], F.struct(*PAGE_KEY), "_from")
     step = ["from_type", "from_id", "to_type", "to_id"]
     return (steps.where(F.col("_from").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.operators.skew import point_bucket, with_bucket_size, with_previous
+from pageworth.operators.skew import ordered_bucket, with_bucket_size, with_previous
 
 VIEW_COLUMNS = ["user_id", "access_time", "request", "page_type", "page_id"]
 
@@ -29,7 +29,7 @@ def drop_reloads(views: DataFrame, heavy: DataFrame, coarse_seconds: int = 86_40
     ``operators.skew``), and the views are shuffled once, by user and bucket.
     """
     v = (with_bucket_size(views.select(*VIEW_COLUMNS), heavy, coarse_seconds)
-         .select(*VIEW_COLUMNS, point_bucket(F.col("access_time")).alias("_b")))
+         .select(*VIEW_COLUMNS, ordered_bucket(F.col("access_time"), F.col("page_type"), F.col("page_id")).alias("_b")))
     page = F.struct("page_type", "page_id")
     return (with_previous(v, "user_id", "_b", view_order(), page, "_prev")
             .where(F.col("_prev").isNull() | (F.col("_prev") != page))

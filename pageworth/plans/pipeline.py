@@ -52,8 +52,7 @@ class PageValuePipeline:
         return df.join(self.users.select("user_id").distinct(), "user_id", "left_semi")
 
     # --- scans -----------------------------------------------------------------
-    def scan(self, name: str, start: str | None = None, end: str | None = None,
-             spread: bool = False) -> DataFrame:
+    def scan(self, name: str, start: str | None = None, end: str | None = None) -> DataFrame:
         return scan_log(self.spark, table_path(self.root, name), name, start, end)
 
     @cached_property
@@ -103,12 +102,17 @@ class PageValuePipeline:
         return self._scoped(cleaning.clean_visits(self.visits_log))
 
     def heavy_over(self, *inputs: str) -> DataFrame:
-        """Heavy users and their time-bucket widths, from the cleaned scans that a query reads."""
-        if inputs not in self._heavy:
-            times = {"access_views": "eventtime", "cpa": "click_time", "cpc": "click_time", "visits": "visit_start_time"}
-            c = self.config
-            self._heavy[inputs] = heavy_users([with_span(getattr(self, name), times[name]) for name in inputs],
-                                              c.heavy_rows, c.coarse_bucket_seconds)
+        """Heavy users and their time buckets, searched once over the cleaned scans that a query reads.
+
+        What was found over more logs serves as well.
+        """
+        for known, found in self._heavy.items():
+            if set(inputs) <= set(known):
+                return found
+        times = {"access_views": "eventtime", "cpa": "click_time", "cpc": "click_time", "visits": "visit_start_time"}
+        c = self.config
+        self._heavy[inputs] = stored(heavy_users([with_span(getattr(self, name), times[name]) for name in inputs],
+                                                 c.heavy_rows, c.coarse_bucket_seconds), "heavy-users")
         return self._heavy[inputs]
 
     @cached_property
@@ -143,6 +147,7 @@ class PageValuePipeline:
 
     def timeline_with(self, lead: int) -> DataFrame:
         """Views (with the given lead), CPA and CPC clicks attached to visits in one join."""
+        self.heavy  # searched over all logs first, so that reload removal need not search again
         events = att.union_events([self.view_events(lead), self.cpa_events, self.cpc_events])
         return self.attach(events, max(lead, 0))
 

@@ -429,8 +429,8 @@ def sample_list_sizes(spark: SparkSession, root: str, tag: str = "sizes") -> Dat
 
 
 def _page_stats(spark: SparkSession, root: str, mean_col: str = "cpm_avg") -> DataFrame:
-    stats = spark.read.parquet(table_path(root, "page_stats"))
-    return stats.select(*PAGE_KEY, mean_col, "n", "sd")
+    schema = f"page_type int, page_id string, `{mean_col}` double, n long, sd double"
+    return spark.read.schema(schema).parquet(table_path(root, "page_stats"))
 
 
 def precision_pvalues(spark: SparkSession, root: str, mean_col: str = "cpm_avg") -> DataFrame:
@@ -508,25 +508,24 @@ def attributed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     ``in_visit_revenue`` is the revenue of clicks inside at least one visit of
     their user, ``viewed_visit_revenue`` of clicks inside at least one visit
     that also has a page view; ``viewed_share`` is the latter over all
-    revenue.  Both come from anti-joins, so a click in two overlapping visits
-    counts once.
+    revenue.  A click in several overlapping visits counts once.
     """
     p = _pipe(spark, root)
-    clicks = _priced_clicks(p).select(
-        "kind", "day", "user_id", F.col("click_time").alias("event_time"), "price", F.lit(0).alias("lead"))
-    coarse = p.config.coarse_bucket_seconds
-    viewed_visits = p.visits.join(_viewed_ids(p.stored_timeline), "visit_id", "left_semi")
-    outside_any = quality.daily_click_revenue(att.events_outside_visits(p.visits, clicks, p.heavy, 0, coarse))
-    outside_viewed = quality.daily_click_revenue(att.events_outside_visits(viewed_visits, clicks, p.heavy, 0, coarse))
-    total = quality.daily_click_revenue(clicks)
-    out = (total
-           .join(outside_any.select("kind", "day", F.col("revenue").alias("_out_any")), ["kind", "day"], "left")
-           .join(outside_viewed.select("kind", "day", F.col("revenue").alias("_out_viewed")), ["kind", "day"], "left"))
-    in_visit = F.col("revenue") - F.coalesce(F.col("_out_any"), F.lit(0.0))
-    viewed = F.col("revenue") - F.coalesce(F.col("_out_viewed"), F.lit(0.0))
-    return out.select("kind", "day", "clicks", "revenue", in_visit.alias("in_visit_revenue"),
-                      viewed.alias("viewed_visit_revenue"),
-                      F.when(F.col("revenue") != 0, viewed / F.col("revenue")).alias("viewed_share"))
+    click = ["kind", "day", "user_id", "event_time", "price"]
+    clicks = _priced_clicks(p).select("kind", "day", "user_id", F.col("click_time").alias("event_time"), "price")
+    views = att.viewed_visit_ids(p.attach(p.view_events(), p.config.lead_seconds))
+    visits = p.visits.join(views.withColumn("_viewed", F.lit(True)), "visit_id", "left")
+    equal = clicks.groupBy(*click).agg(F.count("*").alias("_copies")).withColumn("lead", F.lit(0))
+    inside = (att.attach_events(visits, equal, p.heavy, 0, p.config.coarse_bucket_seconds, (*click, "_copies", "_viewed"))
+              .groupBy(*click, "_copies").agg(F.max("_viewed").alias("_viewed")))
+    value = F.col("price") * F.col("_copies")
+    found = inside.groupBy("kind", "day").agg(
+        F.sum(value).alias("_inside"), F.sum(F.when(F.col("_viewed"), value)).alias("_viewed"))
+    viewed = F.coalesce("_viewed", F.lit(0.0))
+    return (quality.daily_click_revenue(clicks).join(found, ["kind", "day"], "left")
+            .select("kind", "day", "clicks", "revenue", F.coalesce("_inside", F.lit(0.0)).alias("in_visit_revenue"),
+                    viewed.alias("viewed_visit_revenue"),
+                    F.when(F.col("revenue") != 0, viewed / F.col("revenue")).alias("viewed_share")))
 
 
 def page_value_by_entry_page(spark: SparkSession, root: str) -> DataFrame:

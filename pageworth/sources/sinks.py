@@ -25,8 +25,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def text_options(sep: str, header: bool) -> dict[str, str]:
-    """One format for writing and reading: outer blanks and carriage returns are part of a value."""
-    return {"sep": sep, "header": str(header).lower(), "nullValue": NULL_TEXT, "lineSep": "\n",
+    """One format for writing and reading: outer blanks, carriage returns and line feeds are part of a value.
+
+    A text may go over several lines, so each file is read by one task; a written table has many files.
+    """
+    return {"multiLine": "true", "sep": sep, "header": str(header).lower(), "nullValue": NULL_TEXT, "lineSep": "\n",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -1,5 +1,6 @@
 """Edge cases of the page-value jobs on small rows made up for the tests."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 
 from fixtures import BASE, DAY, hand_case, moscow_text, write_tables
 from pageworth.functions.student_t import two_sided_t_pvalue
+from pageworth.operators import attach as att
+from pageworth.operators.attribution import downstream_revenue
 from pageworth.operators.bootstrap import bootstrap_replicate_means
 from pageworth.operators.quality import log_day_profile
-from pageworth.operators.skew import BUCKET_SIZE, heavy_users, with_span
+from pageworth.operators.reloads import drop_reloads
+from pageworth.operators.skew import PARTS, heavy_users, ordered_bucket, point_bucket, with_bucket_size, with_span
 from pageworth.plans import jobs, queries
 from pageworth.plans.incremental import PageValueState, refresh_days
 from pageworth.plans.pipeline import PageValuePipeline
@@ -19,7 +23,7 @@ from pageworth.sources.text import parse_sample_lines
 
 
 def test_text_reads_back_unchanged(spark, tmp_path):
-    texts = [" 5 ", "\\N", "\\\\N", "a\rb", 'say "x"', "tab\tin", "", None, "a,b", "\\"]
+    texts = [" 5 ", "\\N", "\\\\N", "a\rb", "a\nb", "\n", "a\r\nb\n", "\"\n,\t", 'say "x"', "tab\tin", "", None, "a,b", "\\"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     for sep, header in (("\t", False), (",", True)):
         write_delimited(df, str(tmp_path / "out"), sep, header)
@@ -32,12 +36,40 @@ def test_short_sample_line_gives_nulls(spark):
     assert (row.page_type, row.page_id, row.cpm, row.cpms) == (1, "5", None, None)
 
 
-def test_burst_is_split_into_buckets(spark):
-    burst = spark.range(1_000_000).select(F.lit("u").alias("user_id"), (F.lit(BASE) + F.col("id") % 3600).alias("t"))
-    rows = burst.unionByName(spark.createDataFrame([("u", BASE - 30 * 86400)], "user_id string, t long"))
-    width = heavy_users([with_span(rows, "t")], 20_000, 86_400).first()[BUCKET_SIZE]
-    largest = rows.groupBy(F.floor(F.col("t") / width)).count().agg(F.max("count")).first()[0]
-    assert largest <= 22_000
+@pytest.mark.parametrize("seconds", [3600, 20])
+def test_burst_is_split_into_buckets(spark, seconds):
+    burst = spark.range(1_000_000).select(
+        F.lit("u").alias("user_id"), (F.lit(BASE) + F.col("id") % seconds).alias("t"), "id",
+        (F.col("id") % 7 + 1).cast("int").alias("page_type"), F.hash("id").cast("string").alias("page_id"))
+    rows = burst.unionByName(burst.limit(1).withColumn("t", F.lit(BASE - 30 * 86400)))
+    heavy = heavy_users([with_span(rows, "t")], 20_000, 86_400)
+    bucketed = with_bucket_size(rows, heavy, 86_400)
+    joined = bucketed.groupBy(point_bucket(F.col("t")), F.pmod(F.xxhash64("id"), F.col(PARTS))).count()
+    scanned = bucketed.groupBy(ordered_bucket(F.col("t"), F.col("page_type"), F.col("page_id"))).count()
+    assert joined.agg(F.max("count")).first()[0] <= 22_000
+    assert scanned.agg(F.max("count")).first()[0] <= 22_000
+
+
+def test_burst_gives_the_same_result_as_one_bucket(spark):
+    """Reloads, attachment and running sums of a visitor with hundreds of events in two seconds."""
+    rng = random.Random(4)
+    views = spark.createDataFrame([("u", None if i % 50 == 0 else BASE + rng.randint(0, 2), f"/{i % 3}", rng.choice([1, 2, 7]), rng.choice(["1", "12", "9", "é"]))
+                                   for i in range(600)], "user_id string, access_time long, request string, page_type int, page_id string")
+    clicks = spark.createDataFrame([("u", BASE + rng.randint(0, 3), float(i % 5)) for i in range(300)],
+                                   "user_id string, click_time long, price double")
+    visits = spark.createDataFrame([(i, BASE - 5 + i, 1 + 3 * i, "u", "2016-11-20") for i in range(6)],
+                                   "visit_id long, visit_start_time long, visit_duration long, user_id string, visit_day string")
+    results = []
+    for target in (20, 1_000_000):
+        heavy = heavy_users([with_span(views.withColumnRenamed("access_time", "t"), "t")], target, 86_400)
+        assert heavy.count() == (target == 20)
+        kept = drop_reloads(views, heavy)
+        events = att.union_events([att.page_view_events(kept), att.click_events(clicks, att.CPC_CLICK)])
+        timeline = att.attach_events(visits, events, heavy, 60)
+        outside = att.events_outside_visits(visits, events, heavy, 60)
+        scored = downstream_revenue(timeline, heavy)
+        results.append([sorted(map(repr, f.collect())) for f in (kept, scored, outside)])
+    assert results[0] == results[1] and all(results[0])
 
 
 @pytest.mark.parametrize("value", [0.1, 1.35])
