@@ -2,7 +2,10 @@
 
 Each source is cut into slots of half a block.  A binary tree joins the sources,
 always the two lightest parts first, and each of its nodes deals its slots to its
-two parts by their exact weights, at most half a slot away from their shares.
+two parts by their exact weights.  The i-th slot of a part with weight w is
+released at i / w and due at (i + 1) / w.  Between two parts, taking the middle of
+that window meets every deadline, at most half a slot away from the share; so
+slots follow from their numbers, and no scheduler has to pick one after another.
 These deviations shrink on the way down, because a part weighs less than the
 whole: their sum stays below 1.7 slots for any number of sources.  So at any
 point of the mixture each source is less than one block away from its share, as

@@ -28,6 +28,7 @@ from pageworth.llm import (
 )
 from pageworth.llm.components import connected_components
 from pageworth.llm.tokens import byte_level_encoder, read_tokenizer, text_ids
+from pageworth.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, component long"
 
@@ -171,6 +172,22 @@ def test_mixture_stays_within_one_block_of_exact_weights(spark, weights):
     assert np.abs(taken - np.arange(1, length + 1)[:, None] * share).max() < 2
 
 
+@pytest.mark.parametrize("weight", [1, 2, 50, 317, 500])
+def test_slots_lie_between_release_and_deadline(spark, weight):
+    weights, slots = {"a": weight, "b": 1000 - weight}, 3000
+    steps = mixing.schedule_steps(weights)
+    taken = []
+    for lane, w in weights.items():
+        count = slots * w // 1000
+        way = spark.createDataFrame([([dict(zip(("own", "both", "first"), s)) for s in steps[lane]],)],
+                                    "_steps array<struct<own: long, both: long, first: int>>")
+        found = way.crossJoin(spark.range(count).withColumnRenamed("id", "_turn")).select("_turn", F.expr(mixing.SLOT).alias("slot"))
+        for turn, slot in found.collect():
+            assert turn * 1000 // w <= slot < -(-(turn + 1) * 1000 // w)
+            taken.append(slot)
+    assert sorted(taken) == list(range(slots))
+
+
 def test_every_source_has_its_own_weight(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).cast("string").alias("source"))
     mixed = mixing.mix_sources(rows, size=F.lit(50), block_size=100).orderBy("slot").limit(1000)
@@ -231,7 +248,7 @@ def test_sequences_follow_the_mixture(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 50)
     rows = [(i, words(i, 40 + i % 90), "small" if i % 10 == 0 else "large") for i in range(600)] + [(600, words(2, 5000), "small")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
-    mixed = corpus_pipeline.mixture(spark, docs, "").localCheckpoint()
+    mixed = stored(corpus_pipeline.mixture(spark, docs, ""), "mixture")
     place = {r["doc_id"]: n for n, r in enumerate(sorted(mixed.collect(), key=lambda r: r["position"]))}
     assert [r["doc_id"] for r in mixing.mixed_documents(docs).collect()] == sorted(place, key=place.get)
     packed = corpus_pipeline.sequences(spark, mixed.repartition(7), "").collect()
