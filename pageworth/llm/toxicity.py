@@ -32,7 +32,7 @@ STEMS = (4, 5, 6)
 #: Chance that random labels give even one marking term.
 CHANCE = 0.05
 #: Words whose terms a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 BLOCK = 64
 NEIGHBOURS = 15
 WORD = re.compile(r"\w+")
