@@ -389,6 +389,37 @@ def test_families_of_near_copies_in_one_shard(spark):
     assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} == {(i, 999, i // 1000 * 1000) for i in range(3000)}
 
 
+def test_graph_search_reaches_all_in_range_from_far_apart_medoids():
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(60, 32)).repeat(10, axis=0) + rng.normal(size=(600, 32)) * 0.08)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    base, queries = vectors[::2], vectors[1::2]  # no query is in the graph itself
+    lists = embedding_dedup.robust_prune(base @ base.T)
+    start, k = np.nonzero(lists >= 0)
+    graph = embedding_dedup.both_ways((start, lists[start, k]), len(base))
+    medoids = embedding_dedup.far_apart(base)
+    starts = np.repeat(np.arange(len(queries)), len(medoids)), np.tile(medoids, len(queries))
+    true = queries @ base.T >= 0.98
+    found = embedding_dedup.range_search(queries, starts, base, graph, 0.98)
+    assert true.sum() > 500 and not (found & ~true).any()
+    assert (found & true).sum() >= 0.99 * true.sum()
+
+
+def test_pruned_neighbours_point_in_different_directions():
+    angles = np.radians([0, 1, 2, 3, -5])
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    assert [i for i in embedding_dedup.robust_prune(vectors @ vectors.T)[0] if i >= 0] == [1, 4]
+
+
+def test_shards_are_compared_in_full_where_the_graph_loses_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "search_graph", lambda part, queries, base, similarity: np.zeros((len(queries), len(base)), bool))
+    vectors = [[1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [0.01, 1.0], [0.01, 1.0]]
+    rows = [(i % 4, v, 0, "x", 1, 2) for i, v in enumerate(vectors)]  # an id that repeats, and columns named like inner ones
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, node string, copies int, part int")
+    got = sorted(tuple(r) for r in embedding_dedup.embedding_duplicates(df).select("vec_id", "n_links", "component_id").collect())
+    assert got == [(0, 1, 0), (0, 2, 0), (1, 1, 0), (2, 2, 0), (3, 2, 0)]
+
+
 def test_audit_sees_lost_links_among_many_lone_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "AUDITED", 5)
     lone, pairs = np.random.default_rng(6).normal(size=(5000, 32)), np.random.default_rng(7).normal(size=(20, 32))
