@@ -101,3 +101,14 @@ def test_bootstrap_caps_draws(spark):
     got = np.array([r.mean for r in means.collect()])
     # with only 50 draws a replicate's spread is that of a 50-value mean
     assert np.std(got, ddof=1) == pytest.approx(np.std(vals) / math.sqrt(50), rel=0.15)
+
+
+def test_draws_of_few_values_are_counted_not_made(spark):
+    """A thousand samples of a billion draws each: their means vary as they should, and they end."""
+    values = spark.range(900).selectExpr("'a' AS g", "CAST(id % 3 AS double) AS v", "id AS unit", "900L AS n", "7L AS s")
+    means = bootstrap_replicate_means(values, ["g"], value_col="v", size_col="n", unit_col="unit", seed_col="s", sample_size=10**9)
+    got = means.selectExpr("avg(mean) AS mean", "stddev(mean) AS sd", "count(*) AS n").first()
+    error = (2 / 3) ** 0.5 / 10**4.5
+    assert got["n"] == 1000
+    assert abs(got["mean"] - 1) < error / 4
+    assert got["sd"] == pytest.approx(error, rel=0.15)
