@@ -112,3 +112,13 @@ def test_draws_of_few_values_are_counted_not_made(spark):
     assert got["n"] == 1000
     assert abs(got["mean"] - 1) < error / 4
     assert got["sd"] == pytest.approx(error, rel=0.15)
+
+
+def test_bootstrap_tasks_get_equal_values_and_block_sizes_once(spark, monkeypatch):
+    values = spark.range(5000).selectExpr("'a' AS g", "CAST(id % 10 AS double) AS v", "id AS unit", "5000L AS n", "7L AS s")
+    grouped, given = type(values.groupBy("g")), []
+    apply = grouped.applyInPandas
+    monkeypatch.setattr(grouped, "applyInPandas", lambda self, *args, **more: given.append(self._df) or apply(self, *args, **more))
+    bootstrap_replicate_means(values, ["g"], value_col="v", size_col="n", unit_col="unit", seed_col="s", block_rows=1000)
+    rows = given[0].selectExpr("count(*) AS rows", "count(_sizes) AS sizes").first()
+    assert (rows["rows"], rows["sizes"]) == (5 * 10 + 5, 5)
