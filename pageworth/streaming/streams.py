@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +112,11 @@ def _bronze_path(state: str, name: str) -> str:
     return table_path(f"{state.rstrip('/')}/bronze", name)
 
 
-def _write_bronze(batch: DataFrame, state: str, name: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{_bronze_path(state, name)}/batch={batch_id}")
+def _write_bronze(batch: DataFrame, state: str, name: str, batch_id: int) -> DataFrame:
+    """Store a batch's rows of one log; returns them as stored, so that later steps read only the columns they need."""
+    path = f"{_bronze_path(state, name)}/batch={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
 def _tagged_union(spark: SparkSession, tables: str, names: tuple[str, ...],
@@ -130,9 +135,9 @@ def _split(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col("_log") == name).select(*cols)
 
 
-def _batch_users(batch: DataFrame) -> DataFrame:
-    return (batch.select(F.coalesce(F.col("user_id"), F.col("cookie")).alias("user_id"))
-            .where(F.col("user_id").isNotNull()).distinct())
+def _batch_users(logs: list[DataFrame]) -> DataFrame:
+    users = [log.select(F.col("cookie" if "cookie" in log.columns else "user_id").alias("user_id")) for log in logs]
+    return reduce(DataFrame.unionByName, users).where(F.col("user_id").isNotNull()).distinct()
 
 
 # --- reload-free views ----------------------------------------------------------------------
@@ -164,17 +169,15 @@ def start_reload_free_views_stream(spark: SparkSession, tables: str, state: str,
     c = config
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_bronze(batch.drop("_log"), state, "access_log", batch_id)
+        arrived = _write_bronze(batch.drop("_log"), state, "access_log", batch_id)
         stored = spark.read.schema(schemas.ACCESS_LOG).parquet(_bronze_path(state, "access_log"))
-        users = _batch_users(batch.select("user_id", F.lit(None).cast("string").alias("cookie")))
+        users = _batch_users([arrived])
         views = cleaning.clean_page_views(stored.where(in_window(c.start, c.end)), c.ok_status) \
             .join(users, "user_id", "left_semi")
         classified = cleaning.classify_views(views, c.source_tz)
         heavy = heavy_users([with_span(views, "eventtime")], c.heavy_rows, c.coarse_bucket_seconds)
         output.write(drop_reloads(classified, heavy, c.coarse_bucket_seconds), users, batch_id)
         manifest.commit(batch_id, "views")
-        batch.unpersist()
 
     stream = _tagged_union(spark, tables, ("access_log",), max_files_per_trigger)
     return _run(stream, f"{state.rstrip('/')}/checkpoint", process, processing_time=processing_time)
@@ -203,11 +206,8 @@ def start_page_values_stream(spark: SparkSession, tables: str, state: str, confi
     pages = PageValueState(spark, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for name in LOGS:
-            _write_bronze(_split(batch, name), state, name, batch_id)
-        users = pages.pin_users(_batch_users(batch), batch_id)
-        batch.unpersist()
+        arrived = [_write_bronze(_split(batch, name), state, name, batch_id) for name in LOGS]
+        users = pages.pin_users(_batch_users(arrived), batch_id)
         pipeline = PageValuePipeline(spark, f"{state.rstrip('/')}/bronze", config, users=users)
         pages.merge_users(pipeline, users, batch_id)
 

@@ -103,3 +103,13 @@ def test_continuous_click_revenue_stream(spark, arrivals, tmp_path):
     finally:
         query.stop()
     _same(click_revenue(spark, f"{state}/sink"), queries.daily_click_revenue(spark, src))
+
+
+@pytest.mark.parametrize("stream", [reload_free_views_stream])
+def test_batches_are_not_held_in_memory(spark, data_dir, tmp_path, monkeypatch, stream):
+    """A task that reads a kept batch gets all columns of its rows, unpacked; from the stored rows it takes what it needs."""
+    def refuse(*_):
+        raise AssertionError("a batch is kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    stream(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")).count()
