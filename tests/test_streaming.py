@@ -105,7 +105,7 @@ def test_continuous_click_revenue_stream(spark, arrivals, tmp_path):
     _same(click_revenue(spark, f"{state}/sink"), queries.daily_click_revenue(spark, src))
 
 
-@pytest.mark.parametrize("stream", [reload_free_views_stream])
+@pytest.mark.parametrize("stream", [reload_free_views_stream, page_values_stream])
 def test_batches_are_not_held_in_memory(spark, data_dir, tmp_path, monkeypatch, stream):
     """A task that reads a kept batch gets all columns of its rows, unpacked; from the stored rows it takes what it needs."""
     def refuse(*_):
