@@ -77,9 +77,9 @@ class PageValueState:
         if not self.manifest.committed().where(F.col("run") == run).isEmpty():
             return  # a replayed batch: its rows are visible already
         fresh = attr.visit_page_value(pipeline.scored, extra_keys=("visit_day", "user_id"))
-        self.visit_values.write(fresh, users, run)
+        self.visit_values.write(fresh.join(users, "user_id", "left_semi"), users, run)
         new_rows = self.spark.read.schema(VISIT_VALUE_SCHEMA).parquet(f"{self.visit_values.rows_path}/run={run}")
-        old_rows = self.visit_values.current().join(users, "user_id", "left_semi")
+        old_rows = self.visit_values.history().join(users, "user_id", "left_semi")
         touched_pages = (new_rows.where(F.col("page_type").isNotNull()).select(*PAGE_KEY)
                          .unionByName(old_rows.select(*PAGE_KEY)).distinct())
         # Pin the page set before the commit changes what ``current`` returns.
@@ -87,9 +87,7 @@ class PageValueState:
         touched_pages.write.mode("overwrite").parquet(pages_path)
         touched_pages = self.spark.read.parquet(pages_path)
 
-        current = (self.visit_values.current().join(users, "user_id", "left_anti")
-                   .unionByName(new_rows.where(F.col("visit_id").isNotNull())))
-        stats = attr.page_value_stats(current.join(touched_pages, PAGE_KEY, "left_semi"))
+        stats = attr.page_value_stats(self.visit_values.current(staged=run)).join(touched_pages, PAGE_KEY, "left_semi")
         self.pages.write(stats, touched_pages, run)
         self.manifest.commit(run, note)
 

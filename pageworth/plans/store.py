@@ -50,6 +50,10 @@ class RunManifest:
                 return self.spark.createDataFrame([], self.SCHEMA)
             raise
 
+    def runs(self) -> list[int]:
+        """The numbers of the committed runs."""
+        return [row[0] for row in self.committed().select(_RUN).distinct().collect()]
+
     def commit(self, run: int, note: str = "") -> None:
         """Make every row written under ``run`` visible at once."""
         (self.spark.createDataFrame([(run, note)], self.SCHEMA).coalesce(1)
@@ -87,18 +91,31 @@ class KeyedStore:
         (data.unionByName(markers).write.mode("overwrite")
          .parquet(f"{self.rows_path}/{_RUN}={run}"))
 
-    def current(self) -> DataFrame:
-        """Per key, the rows of the latest committed run that touched it (markers removed)."""
+    def _stored(self, runs: list[int]) -> DataFrame:
+        """Rows and markers of some runs; the folders of other runs are not read."""
         fields = self.schema.fields + [T.StructField(_MARKER, T.BooleanType()), T.StructField(_RUN, T.LongType())]
-        runs = self.manifest.committed().select(_RUN).distinct()
-        try:
-            stored = self.spark.read.schema(T.StructType(fields)).parquet(self.rows_path)
-        except AnalysisException as err:
-            if _missing(err):
-                return self.spark.createDataFrame([], self.schema)
-            raise
-        stored = stored.join(runs, _RUN, "left_semi")
-        latest = stored.groupBy(*self.keys).agg(F.max(_RUN).alias(_RUN))
-        return (stored.join(latest, self.keys + [_RUN], "left_semi")
-                .where(~F.col(_MARKER))
-                .select(*[f.name for f in self.schema.fields]))
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.rows_path).where(F.col(_RUN).isin(runs))
+
+    def history(self) -> DataFrame:
+        """The rows of all committed runs, also those that a later run replaced."""
+        runs = self.manifest.runs()
+        if not runs:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._stored(runs).where(~F.col(_MARKER)).select(*[f.name for f in self.schema.fields])
+
+    def current(self, staged: int | None = None) -> DataFrame:
+        """Per key, the rows of the latest committed run that touched it (markers removed).
+
+        With ``staged``, as if that run were committed too.  Nothing replaces the
+        rows of the last run, so only older ones are compared with the markers.
+        """
+        runs = sorted({*self.manifest.runs(), *([] if staged is None else [staged])})
+        if not runs:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        columns = [f.name for f in self.schema.fields]
+        rows = self._stored(runs[-1:]).where(~F.col(_MARKER)).select(*columns)
+        if len(runs) > 1:
+            latest = self._stored(runs).where(_MARKER).groupBy(*self.keys).agg(F.max(_RUN).alias(_RUN))
+            older = self._stored(runs[:-1]).where(~F.col(_MARKER)).join(latest, self.keys + [_RUN], "left_semi")
+            rows = rows.unionByName(older.select(*columns))
+        return rows
