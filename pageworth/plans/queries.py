@@ -148,12 +148,13 @@ def _with_page_views(timeline: DataFrame) -> DataFrame:
 
 def visits_with_page_views(spark: SparkSession, root: str) -> DataFrame:
     """All timeline events of the visits that contain a page view."""
-    return _with_page_views(_pipe(spark, root).stored_timeline)
+    return _with_page_views(stored(_pipe(spark, root).timeline, "timeline"))
 
 
 def downstream_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Each timeline row with the click revenue from its second to the end of its visit."""
-    return _pipe(spark, root).scored.select(*TIMELINE, "pre_cpm")
+    p = _pipe(spark, root)
+    return p.score(stored(p.timeline, "timeline")).select(*TIMELINE, "pre_cpm")
 
 
 def page_audit(spark: SparkSession, root: str, day: str = AUDIT_DAY, page_id: str | None = None) -> DataFrame:
@@ -167,7 +168,7 @@ def page_audit(spark: SparkSession, root: str, day: str = AUDIT_DAY, page_id: st
     p = PageValuePipeline(spark, root, DEFAULT.single_day(day), page_id=page_id)
     if page_id is None:  # no classified view that day: nothing to audit
         return p.timeline.select(*TIMELINE).limit(0)
-    return att.order_timeline(_with_page_views(p.stored_timeline))
+    return att.order_timeline(_with_page_views(stored(p.timeline, "timeline")))
 
 
 # --- attribution -----------------------------------------------------------------------

@@ -2,6 +2,9 @@
 
 import pytest
 
+from fixtures import hand_case, write_tables
+from pageworth.plans import queries
+from pageworth.plans.pipeline import PageValuePipeline
 from pageworth.plans.store import KeyedStore, RunManifest
 
 
@@ -9,6 +12,11 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def tables(spark, tmp_path):
+    return write_tables(spark, str(tmp_path / "tables"), hand_case())
+
+
 @pytest.fixture
 def no_small_tables(spark):
     """No table counts as small enough to be sent to every task, as with very many users."""
@@ -17,6 +25,19 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_logs_are_not_shuffled_to_find_the_rows_of_many_users(spark, tables, no_small_tables):
+    users = spark.createDataFrame([("u1",)], "user_id string")
+    views = PageValuePipeline(spark, tables, users=users).access_views
+    assert {r["user_id"] for r in views.collect()} == {"u1"}
+    assert "Exchange hashpartitioning" not in plan_of(views)
+
+
+def test_stored_timeline_has_no_request_texts(spark, tables):
+    timeline = PageValuePipeline(spark, tables).stored_timeline
+    assert timeline.count() > 0 and timeline.where("request is not null").isEmpty()
+    assert not queries.downstream_revenue(spark, tables).where("request is not null").isEmpty()
+
+
 def test_store_reads_its_last_run_without_a_shuffle(spark, tmp_path, no_small_tables):
     manifest = RunManifest(spark, str(tmp_path / "runs"))
     store = KeyedStore(spark, str(tmp_path / "rows"), ["k"], spark.createDataFrame([], "k string, v long").schema, manifest)
