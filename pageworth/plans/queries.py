@@ -267,17 +267,19 @@ def lead_sensitivity(spark: SparkSession, root: str, leads: tuple[int, ...] = (0
 
     A view's downstream revenue does not depend on which other views are in
     the timeline (views carry no price), so the timeline is built once with
-    the largest lead and each view is then counted for every lead that admits it.
+    the largest lead, and each page of a visit then gets its mean value for every lead at once.
     """
     p = _pipe(spark, root)
-    scored = p.score(stored(p.timeline_with(max(leads)), "timeline"))
-    admitted = F.filter(F.array(*[F.lit(int(x)) for x in leads]),
-                        lambda lead: F.col("event_time") >= F.col("visit_start_time") - lead)
+    leads = tuple(dict.fromkeys(int(x) for x in leads))
+    scored = p.score(stored(p.timeline_with(max(leads), requests=False), "timeline"))
+    # a view's own price makes its downstream revenue a number, so NULL means: no view with that lead
+    means = [F.avg(F.when(F.col("event_time") >= F.col("visit_start_time") - lead, F.col("pre_cpm"))) for lead in leads]
     values = (scored.where(F.col("event") == att.ACCESS)
-              .withColumn("lead", F.explode(admitted))
-              .groupBy("lead", "visit_id", *PAGE_KEY).agg(F.avg("pre_cpm").alias("cpm_visit")))
-    return attr.page_value_stats(values, extra_keys=("lead",)).select(
-        F.col("lead").cast("int"), *PAGE_KEY, "cpm", "n", "sd")
+              .groupBy("visit_id", *PAGE_KEY).agg(*[m.alias(f"_{i}") for i, m in enumerate(means)])
+              .select(*PAGE_KEY, F.explode(F.array(*[
+                  F.struct(F.lit(lead).alias("lead"), F.col(f"_{i}").alias("cpm_visit")) for i, lead in enumerate(leads)])).alias("_v"))
+              .select(*PAGE_KEY, "_v.*").where(F.col("cpm_visit").isNotNull()))
+    return attr.page_value_stats(values, extra_keys=("lead",)).select("lead", *PAGE_KEY, "cpm", "n", "sd")
 
 
 def window_comparison(spark: SparkSession, root: str,

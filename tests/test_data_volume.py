@@ -53,3 +53,9 @@ def test_store_reads_its_last_run_without_a_shuffle(spark, tmp_path, no_small_ta
     store.write(rows(("c", 3)), rows(("a", 0), ("c", 0)), 2)
     assert store.current().count() == 2
     assert sorted(map(tuple, store.current(staged=2).collect())) == [("b", 2), ("c", 3)]
+
+
+def test_views_are_not_repeated_for_each_lead(spark, tables):
+    plan = plan_of(queries.lead_sensitivity(spark, tables)).split("== Initial Plan ==")[0]
+    assert "visit_id" in plan and "keys=[lead" in plan
+    assert not [line for line in plan.splitlines() if "keys=[lead" in line and "visit_id" in line]
