@@ -12,6 +12,17 @@ from pageworth.session import stored
 REACH = 5
 
 
+def request_gaps(requests: DataFrame) -> DataFrame:
+    """How often each visitor has each gap, in seconds, between requests of different times: user_id, gap, same.
+
+    Stored, so that no task needs the memory for sorting times and for comparing gaps at once.
+    """
+    times = requests.where(F.col("time").isNotNull()).select("user_id", "time").distinct()
+    gap = F.col("time") - F.lag("time").over(Window.partitionBy("user_id").orderBy("time"))
+    return stored(times.select("user_id", gap.alias("gap")).where(F.col("gap").isNotNull())
+                  .groupBy("user_id", "gap").agg(F.count("*").alias("same")), "request-gaps")
+
+
 def regular_visitors(requests: DataFrame, level: float = 0.05) -> DataFrame:
     """Test each visitor's gaps between requests (user_id, time) for one length that is too frequent by chance.
 
@@ -20,11 +31,7 @@ def regular_visitors(requests: DataFrame, level: float = 0.05) -> DataFrame:
     (the gap with the lowest p-value), pvalue and machine: whether that holds
     for the number of tests of all visitors.
     """
-    times = requests.where(F.col("time").isNotNull()).select("user_id", "time").distinct()
-    gap = F.col("time") - F.lag("time").over(Window.partitionBy("user_id").orderBy("time"))
-    gaps = (times.select("user_id", gap.alias("gap")).where(F.col("gap").isNotNull())
-            .groupBy("user_id", "gap").agg(F.count("*").alias("same")))
-
+    gaps = request_gaps(requests)
     by_length = Window.partitionBy("user_id").orderBy("gap")
     reach = F.least(F.lit(REACH), F.col("gap") - 1)
     near = F.coalesce(*[F.when(reach == w, F.sum("same").over(by_length.rangeBetween(-w, w))) for w in range(1, REACH + 1)])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pageworth.functions.binomial import log_upper_tail
-from pageworth.operators.beats import regular_visitors
+from pageworth.operators.beats import regular_visitors, request_gaps
 from pageworth.operators.comparison import best_runs
 from pageworth.operators.sessions import rebuild_visits
 from pageworth.plans import visitor_queries
@@ -103,3 +103,9 @@ def test_value_levels_cover_all_visits(spark, data_dir):
         runs.sort(key=lambda r: r["first_day"])
         assert runs[0]["change"] is None and all(a["last_day"] < b["first_day"] for a, b in itertools.pairwise(runs))
         assert all(b["change"] == pytest.approx(b["cpm"] - a["cpm"], abs=1e-9) for a, b in itertools.pairwise(runs))
+
+
+def test_gaps_are_compared_apart_from_sorting_times(spark):
+    gaps = request_gaps(spark.createDataFrame([("a", t) for t in (5, 5, 7, 9, 20)] + [("b", 1), ("b", None)], "user_id string, time long"))
+    assert sorted(map(tuple, gaps.collect())) == [("a", 2, 2), ("a", 11, 1)]
+    assert "Window" not in gaps._jdf.queryExecution().executedPlan().toString()
